@@ -107,6 +107,22 @@ def load_checks(checks: Sequence[tuple[str, Column, Column]], df: DataFrame) ->
     return out.withColumn("passed", F.coalesce(cond, F.lit(False)))
 
 
+def check_report(counts: Sequence[tuple[str, DataFrame]], passes: dict[str, Column]) -> DataFrame:
+    """Checks measured on several tables: each (name, one-row frame with `matched`) becomes a row.
+
+    `passes` maps a check name to its condition on `matched`; failed checks
+    are reported, not raised.
+    """
+    rows = None
+    for name, df in counts:
+        r = df.select(F.lit(name).alias("check"), F.col("matched").cast("bigint").alias("matched"))
+        rows = r if rows is None else rows.unionByName(r)
+    cond = None
+    for name, ok in passes.items():
+        cond = F.when(F.col("check") == name, ok) if cond is None else cond.when(F.col("check") == name, ok)
+    return rows.withColumn("passed", F.coalesce(cond, F.lit(False)))
+
+
 def geo_outliers(df: DataFrame, lat: str, lon: str, lat_range: tuple[float, float], lon_range: tuple[float, float]) -> DataFrame:
     """Rows whose coordinates are missing (NULL or NaN) or outside a box, with a reason.
 

@@ -75,7 +75,7 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
         self.spark.catalog.refreshTable(self.name(table))
