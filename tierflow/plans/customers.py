@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, StructField, StructType
 
+from tierflow.functions.text import address_form, fold, sorted_tokens, sounds_like
 from tierflow.operators.changes import insert_new, latest_by_key, text_desc
+from tierflow.operators.graphs import connected_components
 from tierflow.operators.quality import check_report, geo_outliers
 from tierflow.sources.files import read_table
 from tierflow.sources.loads import LoadReport, load_new_files, loaded_files
@@ -202,3 +204,48 @@ def customer_insert_new(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh.write_batch("customers_silver", old.select(*CUSTOMER_COLUMNS), 1)
     merge_new_customers(wh, new, batch_id=2)
     return wh.read("customers_silver")
+
+
+def party_keys(lines: DataFrame) -> DataFrame:
+    """Matching keys of each customer line; lines sharing any key name the same party.
+
+    Every key pairs a name form with an address form, so neither a shared
+    address nor a shared name alone joins two parties: the same words in any
+    case, order or accent at the same address; names that sound alike at the
+    same address; the same name at the same postcode.
+    """
+    name = sorted_tokens(F.col("customer_name"))
+    address = address_form(F.col("ship_to_address"))
+
+    def key(tag: str, *parts):
+        complete = F.lit(True)
+        for p in parts:
+            complete = complete & p.isNotNull() & (p != "")
+        return F.when(complete, F.concat_ws("|", F.lit(tag), *parts))
+
+    keys = F.array(
+        key("name+address", name, address),
+        key("sound+address", sounds_like(F.col("customer_name")), address),
+        key("name+postcode", name, fold(F.col("postcode"))),
+    )
+    return lines.select("__line", F.explode(keys).alias("key")).where(F.col("key").isNotNull())
+
+
+def fuzzy_parties(lines: DataFrame) -> DataFrame:
+    """Every line with a party id: the smallest line id among lines linked to it by shared keys."""
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in lines.columns]
+    with_id = lines.withColumn("__line", F.xxhash64(*values))
+    parties = connected_components(party_keys(with_id), "__line", "key")
+    out = with_id.join(parties, with_id["__line"] == parties["item"], "left")
+    out = out.withColumn("party_id", F.coalesce(F.col("label"), F.col("__line")))
+    sizes = out.groupBy("party_id").agg(F.count(F.lit(1)).alias("party_lines"))
+    return out.join(sizes, "party_id").drop("__line", "item", "label")
+
+
+def customer_fuzzy_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer lines grouped into parties despite differing spelling, case or address form."""
+    drops = read_table(spark, tables_dir, "customer_drops")
+    grouped = fuzzy_parties(drops)
+    return grouped.select(
+        "party_id", "party_lines", "source_file", "customer_id", "customer_name", "postcode", "ship_to_address"
+    )

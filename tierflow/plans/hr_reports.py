@@ -23,6 +23,7 @@ from tierflow.functions.cleaning import (
 from tierflow.functions.masking import register_mask_suffix
 from tierflow.functions.time import utc_date
 from tierflow.operators.changes import enrich
+from tierflow.operators.graphs import chain_tops
 from tierflow.operators.quality import rule_tally
 from tierflow.plans.hr import (
     EMPLOYEE_RULES,
@@ -418,6 +419,30 @@ def supervisor_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     return span_of_control(current_employees(feed))
 
 
+def supervisor_links(employees: DataFrame) -> DataFrame:
+    """Each employee's link: the one current employee whose full name is its supervisor.
+
+    No link when the supervisor is NULL, matches nobody, or matches several.
+    """
+    names = (
+        employees.groupBy(full_name().alias("__name"))
+        .agg(F.count(F.lit(1)).alias("__n"), F.min("employee_id").alias("__boss"))
+        .where(F.col("__n") == 1)
+    )
+    e = employees.select("employee_id", F.trim("supervisor").alias("__sup"))
+    linked = e.join(names, e["__sup"] == names["__name"], "left")
+    return linked.select(F.col("employee_id").alias("node"), F.col("__boss").alias("parent"))
+
+
+def supervisor_chain_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Depth of each current employee's supervisor chain and its top, marking loops."""
+    (feed,) = _feeds(spark, tables_dir, "employee_feed")
+    tops = chain_tops(supervisor_links(current_employees(feed)))
+    return tops.select(
+        F.col("node").alias("employee_id"), "depth", F.col("top").alias("top_employee_id"), "in_cycle"
+    )
+
+
 # ---------------------------------------------------------------------------
 # Rules, masking
 
