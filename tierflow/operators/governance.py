@@ -71,12 +71,15 @@ def orphan_revokes(log: DataFrame) -> DataFrame:
 
 
 def expand_all_privileges(grants: DataFrame) -> DataFrame:
-    """Replace ALL PRIVILEGES by the privileges it stands for on the object's type."""
+    """Replace ALL PRIVILEGES by the privileges it stands for on the object's type.
+
+    Grants with no privilege named grant nothing and are dropped.
+    """
     mapping = F.create_map(*[x for t, ps in ALL_PRIVILEGES.items() for x in (F.lit(t), F.array(*[F.lit(p) for p in ps]))])
     privileges = F.when(
         F.col("privilege") == "ALL PRIVILEGES", F.coalesce(mapping[F.col("object_type")], F.array().cast("array<string>"))
     ).otherwise(F.array(F.col("privilege")))
-    return grants.withColumn("privilege", F.explode(privileges))
+    return grants.where(F.col("privilege").isNotNull()).withColumn("privilege", F.explode(privileges))
 
 
 def effective_access(log: DataFrame) -> DataFrame:
@@ -115,7 +118,7 @@ def access_summary(grants: DataFrame) -> DataFrame:
     """Per grantee and privilege: objects and catalogs where it is in force."""
     catalog = F.split(F.col("object_name"), r"\.")[0]
     return grants.groupBy("principal", "privilege").agg(
-        F.countDistinct("object_type", "object_name").alias("objects"),
+        F.countDistinct(F.struct("object_type", "object_name")).alias("objects"),
         F.countDistinct(catalog).alias("catalogs"),
     ).select("principal", "privilege", (~F.col("principal").contains("@")).alias("is_group"), "objects", "catalogs")
 

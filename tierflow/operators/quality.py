@@ -21,14 +21,18 @@ FAIL = "fail"
 
 @dataclass(frozen=True)
 class Expectation:
-    """A named rule on output columns with the action taken on violation."""
+    """A named rule on output columns with the action taken on violation.
+
+    The predicate is SQL text (resolved when the rule is applied) or a Column.
+    """
 
     name: str
-    predicate: Column
+    predicate: str | Column
     action: str = DROP
 
     def passes(self) -> Column:
-        return F.coalesce(self.predicate, F.lit(False))
+        pred = F.expr(self.predicate) if isinstance(self.predicate, str) else self.predicate
+        return F.coalesce(pred, F.lit(False))
 
 
 class ExpectationFailed(RuntimeError):

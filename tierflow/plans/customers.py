@@ -108,7 +108,7 @@ def clone_table(wh: Warehouse, source: str, target: str) -> DataFrame:
     if not wh.exists(target):
         props = {k: v for k, v in wh.properties(source).items() if not k.startswith(("transient", "spark."))}
         wh.replace(target, wh.read(source))
-        wh.describe(target, properties=props)
+        wh.describe(target, comment=wh.comment(source), properties=props)
     return wh.read(target)
 
 

@@ -15,7 +15,7 @@ expanded AS (
     WHEN object_type = 'TABLE' THEN ['SELECT', 'MODIFY']
     WHEN object_type = 'VIEW' THEN ['SELECT']
     WHEN object_type = 'FUNCTION' THEN ['EXECUTE'] ELSE [] END) AS privilege
-  FROM gr),
+  FROM gr WHERE privilege IS NOT NULL),
 held AS (
   SELECT DISTINCT principal, object_type, object_name, privilege FROM (
     SELECT principal, object_type, object_name, privilege FROM expanded WHERE contains(principal, '@')

@@ -49,8 +49,8 @@ LINEAGE_COLUMNS = ["source_file", "arrived_at"]
 # Start dates must be after this day (the rule is strict).
 MIN_START_DATE = "2018-01-01"
 
-VALID_DATE = Expectation("valid_date", F.col("start_date") > F.lit(MIN_START_DATE).cast("date"), FAIL)
-VALID_EMPLOYEE_ID = Expectation("valid_employee_id", F.col("employee_id").isNotNull(), DROP)
+VALID_DATE = Expectation("valid_date", f"start_date > DATE'{MIN_START_DATE}'", FAIL)
+VALID_EMPLOYEE_ID = Expectation("valid_employee_id", "employee_id IS NOT NULL", DROP)
 EMPLOYEE_RULES = [VALID_DATE, VALID_EMPLOYEE_ID]
 
 EMPLOYEE_PASSTHROUGH = [c for c in EMPLOYEE_SOURCE_COLUMNS if c not in ("emp_id", "start_date", "exit_date")]

@@ -56,7 +56,9 @@ def with_file_lineage(df: DataFrame, columns: Sequence[str], arrivals: DataFrame
     )
     if arrivals is None:
         return lined.select("source_file", F.col("__mtime").alias("arrived_at"), *columns)
-    log = arrivals.select(F.col("source_file").alias("__log_file"), F.col("arrived_at").alias("__log_arrived"))
+    # One arrival per file name: a folder holds one file under a name, the
+    # latest delivered.
+    log = arrivals.groupBy(F.col("source_file").alias("__log_file")).agg(F.max("arrived_at").alias("__log_arrived"))
     joined = lined.join(log, lined["source_file"] == log["__log_file"], "left")
     return joined.select("source_file", F.coalesce("__log_arrived", "__mtime").alias("arrived_at"), *columns)
 

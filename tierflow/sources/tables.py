@@ -94,6 +94,9 @@ class Warehouse:
             body = ", ".join(f"'{_quote(k)}' = '{_quote(v)}'" for k, v in props.items())
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ({body})")
 
+    def comment(self, table: str) -> str | None:
+        return self.spark.catalog.getTable(f"{self.database}.{table}").description
+
     def properties(self, table: str) -> dict[str, str]:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()
         return {r["key"]: r["value"] for r in rows}
