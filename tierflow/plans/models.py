@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
@@ -50,10 +51,20 @@ def employee_features(employees: DataFrame) -> DataFrame:
 
 
 def _pipeline(estimator) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    # One indexer for all categorical columns: one pass over the data to learn the labels.
+    idx = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-    return Pipeline(stages=[*idx, enc, vec, estimator])
+    return Pipeline(stages=[idx, enc, vec, estimator])
+
+
+def _fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit with the training rows kept in memory (spilling to disk) across the solver's passes."""
+    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(cached)
+    finally:
+        cached.unpersist()
 
 
 @dataclass
@@ -66,7 +77,7 @@ def fit_attrition(features: DataFrame, seed: int = 7, test_share: float = 0.2) -
     """Logistic regression of 'has left' on the attributes; held-out area under ROC."""
     labeled = features.withColumn("label", F.col("exit_date").isNotNull().cast("double"))
     train, test = labeled.randomSplit([1 - test_share, test_share], seed)
-    model = _pipeline(LogisticRegression(maxIter=50, regParam=0.05, elasticNetParam=0.0)).fit(train)
+    model = _fit(_pipeline(LogisticRegression(maxIter=50, regParam=0.05, elasticNetParam=0.0)), train)
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(test))
     return Fitted(model, auc)
 
@@ -97,7 +108,7 @@ def fit_engagement(labeled: DataFrame, seed: int = 7, test_share: float = 0.2) -
     """Ridge regression of the engagement score (1 to 5) on attributes; held-out RMSE."""
     usable = labeled.where(F.col("engagement_score").between(1, 5)).withColumn("label", F.col("engagement_score").cast("double"))
     train, test = usable.randomSplit([1 - test_share, test_share], seed)
-    model = _pipeline(LinearRegression(maxIter=50, regParam=0.5, elasticNetParam=0.0)).fit(train)
+    model = _fit(_pipeline(LinearRegression(maxIter=50, regParam=0.5, elasticNetParam=0.0)), train)
     rmse = RegressionEvaluator(metricName="rmse").evaluate(model.transform(test))
     return Fitted(model, rmse)
 
