@@ -29,9 +29,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed at both ends of a value: blank, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_blanks(c: Column | str) -> Column:
     """Remove white space at both ends of a text value."""
-    return F.regexp_replace(_col(c).cast("string"), r"^\s+|\s+$", "")
+    return F.btrim(_col(c).cast("string"), F.lit(WHITE_SPACE))
 
 
 def to_int(c: Column | str) -> Column:
@@ -39,11 +44,12 @@ def to_int(c: Column | str) -> Column:
 
     ' 42 ' gives 42, '2.7' gives 2, '-3.5' gives -3. Text that is not a plain
     decimal number ('n/a', '1e12', '$4') or a value outside int gives NULL.
+    One pattern match validates the text; the whole part is then the text
+    before the decimal point.
     """
     s = strip_blanks(c)
-    sign = F.regexp_extract(s, r"^([+-]?)", 1)
-    digits = F.regexp_extract(s, r"^[+-]?([0-9]*)", 1)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
+    whole = F.substring_index(s, ".", 1)
+    whole = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
     return F.when(s.rlike(PLAIN_DECIMAL), whole.try_cast("int"))
 
 

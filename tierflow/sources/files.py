@@ -63,6 +63,20 @@ def with_file_lineage(df: DataFrame, columns: Sequence[str], arrivals: DataFrame
     return joined.select("source_file", F.coalesce("__log_arrived", "__mtime").alias("arrived_at"), *columns)
 
 
+def read_csv_inferred(spark: SparkSession, path: str | Sequence[str], samplingRatio: float = 1.0) -> DataFrame:
+    """CSV files with a header, column types inferred from the values (one extra pass)."""
+    return spark.read.csv(path, header=True, inferSchema=True, samplingRatio=samplingRatio, multiLine=True, escape='"')
+
+
+def inferred_schema(spark: SparkSession, path: str, samplingRatio: float = 1.0) -> StructType:
+    """Column types inferred from the files landed so far, for a typed file stream.
+
+    A stream needs its schema up front; infer it once from the landed files and
+    keep it, so later files are read with the same types.
+    """
+    return read_csv_inferred(spark, path, samplingRatio).schema
+
+
 def read_landed_csv(
     spark: SparkSession,
     path: str | Sequence[str],
