@@ -10,6 +10,7 @@ from tierflow.plans.hr import EMPLOYEE_SOURCE_COLUMNS, TRAINING_SOURCE_COLUMNS
 from tierflow.plans.hr_checks import check_headers
 from tierflow.plans.hr_jobs import Landing, publish_employee_training, run_employee_ingest, run_training_ingest
 from tierflow.sources.tables import Warehouse
+from tierflow.streaming.keyed import KeyedTable
 
 T0 = dt.datetime(2024, 1, 1, 8, 0)
 
@@ -80,19 +81,19 @@ def test_crash_after_writing_a_batch_is_replayed_without_doubles(spark, workdir,
     landing = os.path.join(workdir, "landing")
     write_csv(landing, "a.csv", EMPLOYEE_SOURCE_COLUMNS, [employee("1"), employee("2")], T0)
     wh = Warehouse.fresh(spark, "t")
-    original = Warehouse.write_snapshot
+    original = KeyedTable._publish
     calls = {"n": 0}
 
-    def crash_once(self, table, df, version, tier=None, comment=None):
-        original(self, table, df, version, tier, comment)
+    def crash_once(self, gen, schema):
         calls["n"] += 1
         if calls["n"] == 1:
-            raise RuntimeError("lost the driver after writing")  # made up for the test
+            raise RuntimeError("lost the driver after writing the batch")  # made up for the test
+        original(self, gen, schema)
 
-    monkeypatch.setattr(Warehouse, "write_snapshot", crash_once)
+    monkeypatch.setattr(KeyedTable, "_publish", crash_once)
     with pytest.raises(RuntimeError):
         run_employee_ingest(wh, Landing(landing))
-    monkeypatch.setattr(Warehouse, "write_snapshot", original)
+    monkeypatch.setattr(KeyedTable, "_publish", original)
     run_employee_ingest(wh, Landing(landing))
     assert wh.read("employee_bronze").count() == 2
     assert sorted(r.employee_id for r in wh.read("employee_current").collect()) == [1, 2]
@@ -113,3 +114,20 @@ def test_gold_joins_current_employees_to_training(spark, workdir):
     assert got == [(1, None, True), (2, "Safety", False), (2, "Safety", True), (3, "A", False), (3, "B", False)]
     assert wh.properties("employee_gold")["quality"] == "gold"
     assert gold.where(F.col("training_date").isNull() & F.col("training_program_name").isNotNull()).count() == 1
+
+
+def test_keyed_table_compacts_without_changing_the_result(spark, workdir):
+    from pyspark.sql import functions as F
+
+    wh = Warehouse.fresh(spark, "t")
+    table = KeyedTable(wh, "k", ["id"], ["id", "v", "t"], [("t", True)], compact_every=2)
+    expected = {}
+    for batch_id in range(7):
+        rows = [(i, f"b{batch_id}", batch_id % 3) for i in range(batch_id % 4, 6)]
+        table.apply(spark.createDataFrame(rows, "id int, v string, t int"), batch_id)
+        for i, v, t in rows:
+            if i not in expected or (t, batch_id) >= (expected[i][1], expected[i][2]):
+                expected[i] = (v, t, batch_id)
+        got = {r.id: (r.v, r.t) for r in wh.read("k").collect()}
+        assert got == {i: (v, t) for i, (v, t, _) in expected.items()}
+    assert sorted(r.id for r in table.current().where(F.col("v").isNotNull()).collect()) == list(range(6))

@@ -78,13 +78,17 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
-        self.spark.catalog.refreshTable(self.name(table))
+        if not self.is_view(table):
+            self.spark.catalog.refreshTable(self.name(table))
         return self.spark.read.table(self.name(table))
 
     # -- metadata ----------------------------------------------------------
+    def is_view(self, table: str) -> bool:
+        return self.spark.catalog.getTable(f"{self.database}.{table}").tableType == "VIEW"
+
     def describe(self, table: str, tier: str | None = None, comment: str | None = None,
                  properties: Mapping[str, str] | None = None) -> None:
-        """Set the tier property, a comment and other properties on a table."""
+        """Set the tier property, a comment and other properties on a table or view."""
         props = dict(properties or {})
         if tier:
             props[TIER_PROPERTY] = tier
@@ -92,7 +96,17 @@ class Warehouse:
             props["comment"] = comment
         if props:
             body = ", ".join(f"'{_quote(k)}' = '{_quote(v)}'" for k, v in props.items())
-            self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ({body})")
+            kind = "VIEW" if self.is_view(table) else "TABLE"
+            self.spark.sql(f"ALTER {kind} {self.name(table)} SET TBLPROPERTIES ({body})")
+
+    def publish_view(self, view: str, sql: str, tier: str | None = None, comment: str | None = None) -> None:
+        """Create or replace a stored view over this warehouse's tables, with tier and comment."""
+        parts = []
+        if comment is not None:
+            parts.append(f"COMMENT '{_quote(comment)}'")
+        if tier:
+            parts.append(f"TBLPROPERTIES ('{TIER_PROPERTY}' = '{_quote(tier)}')")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} {' '.join(parts)} AS {sql}")
 
     def comment(self, table: str) -> str | None:
         return self.spark.catalog.getTable(f"{self.database}.{table}").description
@@ -162,9 +176,10 @@ class Warehouse:
         self.point(table, location, df.schema, tier, comment)
 
     def point(self, table: str, location: str, schema: StructType, tier: str | None = None,
-              comment: str | None = None) -> None:
+              comment: str | None = None, recursive: bool = False) -> None:
+        """Register `table` over `location`, or move its catalog entry there."""
         if not self.exists(table):
-            self._register(table, schema, location, recursive=False)
+            self._register(table, schema, location, recursive=recursive)
             self.describe(table, tier, comment)
         else:
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{_quote(location)}'")

@@ -16,13 +16,14 @@ from tierflow.functions.time import utc_date
 from tierflow.plans.hr import TRAINING_SOURCE_COLUMNS, training_lines
 from tierflow.sources.files import stream_landed_csv
 from tierflow.sources.tables import Warehouse
-from tierflow.streaming.keyed import replace_by_key
+from tierflow.streaming.keyed import KeyedTable
 
 # A training event is late when it happened more than this many days before
 # its file arrived.
 LATE_AFTER_DAYS = 30
 
 INTAKE_KEYS = ["arrival_date", "training_program_name"]
+INTAKE_COLUMNS = INTAKE_KEYS + ["events", "total_cost", "late_events"]
 
 
 def daily_intake(lines: DataFrame) -> DataFrame:
@@ -41,8 +42,12 @@ def run_training_intake(wh: Warehouse, landing) -> None:
     stream = stream_landed_csv(wh.spark, landing.path, TRAINING_SOURCE_COLUMNS, landing.arrivals, landing.max_files_per_trigger)
     counts = daily_intake(training_lines(stream))
 
+    # Each batch emits the groups it changed with their new totals; the later batch wins.
+    table = KeyedTable(wh, "training_intake_daily", INTAKE_KEYS, INTAKE_COLUMNS, tier="gold",
+                       comment="Training intake per arrival day and program")
+
     def batch(df: DataFrame, batch_id: int) -> None:
-        replace_by_key(wh, "training_intake_daily", df, batch_id, INTAKE_KEYS, "gold", "Training intake per arrival day and program")
+        table.apply(df, batch_id)
 
     query = (
         counts.writeStream.outputMode("update")
