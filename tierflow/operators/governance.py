@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.functions.cleaning import to_int
 from tierflow.functions.masking import mask_characters
 from tierflow.operators.changes import latest_by_key
+from tierflow.operators.sequences import previous_in_order
 
 GRANT_ACTIONS = ["GRANT", "REVOKE"]
 MEMBER_ACTIONS = ["ADD_MEMBER", "REMOVE_MEMBER"]
@@ -60,11 +61,10 @@ def orphan_revokes(log: DataFrame) -> DataFrame:
     lowered = _lowered(log)
     parts = []
     for actions, key, undo in ((GRANT_ACTIONS, GRANT_KEY, "REVOKE"), (MEMBER_ACTIONS, MEMBER_KEY, "REMOVE_MEMBER")):
-        events = lowered.where(F.col("action").isin(actions))
-        prev = F.lag("action").over(Window.partitionBy(*key).orderBy("seq"))
-        flagged = events.withColumn("__prev", prev)
+        events = lowered.where(F.col("action").isin(actions)).withColumn("__key", F.struct(*key))
+        flagged = previous_in_order(events, "__key", [F.col("seq").asc()], ["action"], prefix="__prev_")
         parts.append(
-            flagged.where((F.col("action") == undo) & (F.col("__prev").isNull() | (F.col("__prev") == undo)))
+            flagged.where((F.col("action") == undo) & (F.col("__prev_action").isNull() | (F.col("__prev_action") == undo)))
             .select("seq", "action", "principal")
         )
     return parts[0].unionByName(parts[1])

@@ -11,15 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.sources.tables import checkpointed
+
 # Safety bound on rounds; chains of 2**MAX_ROUNDS links cannot occur.
 MAX_ROUNDS = 64
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    from tierflow.sources.tables import shared_root
-
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def chain_tops(links: DataFrame, node: str = "node", parent: str = "parent") -> DataFrame:

@@ -25,6 +25,7 @@ from tierflow.functions.time import utc_date
 from tierflow.operators.changes import enrich
 from tierflow.operators.graphs import chain_tops
 from tierflow.operators.quality import rule_tally
+from tierflow.operators.sequences import previous_in_order, running_count
 from tierflow.plans.hr import (
     EMPLOYEE_RULES,
     EMPLOYEE_SOURCE_COLUMNS,
@@ -313,8 +314,7 @@ def applied_order(source_columns: list[str]) -> list[Column]:
 
 def backdated_replacements(landed: DataFrame) -> DataFrame:
     lines = survey_lines(landed, keep_raw=True).where(F.col("employee_id").isNotNull())
-    w = Window.partitionBy("employee_id").orderBy(*applied_order(SURVEY_SOURCE_COLUMNS))
-    prev = lines.withColumn("previous_survey_date", F.lag("survey_date").over(w))
+    prev = previous_in_order(lines, "employee_id", applied_order(SURVEY_SOURCE_COLUMNS), ["survey_date"])
     return prev.where(F.col("survey_date") < F.col("previous_survey_date")).select(
         "employee_id", "source_file", "processing_time", "survey_date", "previous_survey_date"
     )
@@ -377,23 +377,24 @@ def employee_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def versions_from_lines(landed: DataFrame) -> DataFrame:
+    """Version rows per employee: a line opens a version when a tracked value changed.
+
+    The previous line and the version numbers come from range-partitioned
+    ordered scans, so an employee with a very long history is still spread
+    over many tasks; the end of a version is the start of the next one, found
+    by an equi-join on the version number.
+    """
     lines = employee_lines(landed, keep_raw=True).where(F.col("employee_id").isNotNull())
     order = applied_order(EMPLOYEE_SOURCE_COLUMNS)
-    w = Window.partitionBy("employee_id").orderBy(*order)
-    tracked = F.struct(*TRACKED_COLUMNS)
-    marked = lines.withColumn("__t", tracked).withColumn("__p", F.lag(tracked).over(w)).withColumn(
-        "__n", F.row_number().over(w)
-    )
-    starts = marked.where((F.col("__n") == 1) | ~F.col("__t").eqNullSafe(F.col("__p")))
-    wv = Window.partitionBy("employee_id").orderBy("__n")
-    versions = starts.select(
-        "employee_id",
-        F.row_number().over(wv).cast("int").alias("version"),
-        F.col("processing_time").alias("valid_from"),
-        F.lead("processing_time").over(wv).alias("valid_to"),
-        *TRACKED_COLUMNS,
-    )
-    return versions.select(
+    marked = previous_in_order(lines.withColumn("__t", F.struct(*TRACKED_COLUMNS)), "employee_id", order, ["__t"], prefix="__p")
+    starts = marked.where(F.col("__p__t").isNull() | ~F.col("__t").eqNullSafe(F.col("__p__t")))
+    numbered = running_count(starts.withColumn("__one", F.lit(True)), "employee_id", order, "__one", "version")
+    numbered = numbered.select("employee_id", F.col("version").cast("int").alias("version"),
+                               F.col("processing_time").alias("valid_from"), *TRACKED_COLUMNS)
+    following = numbered.select(F.col("employee_id").alias("__e"), (F.col("version") - 1).alias("__v"),
+                                F.col("valid_from").alias("valid_to"))
+    joined = numbered.join(following, (numbered["employee_id"] == following["__e"]) & (numbered["version"] == following["__v"]), "left")
+    return joined.select(
         "employee_id", "version", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *TRACKED_COLUMNS
     )
 

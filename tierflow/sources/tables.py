@@ -42,6 +42,16 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` computed once and stored in the shared checkpoint folder, with its lineage cut.
+
+    Later steps read the stored rows, so a lost executor never recomputes the
+    plan before it and every branch that uses `df` sees the same rows.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
