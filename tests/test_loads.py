@@ -84,3 +84,12 @@ def test_clone_is_independent_and_skipped_when_present(spark, workdir):
     props = wh.properties("copy")
     assert props["steward"] == "ops" and props["quality"] == "bronze"
     assert wh.comment("copy") == "source table"
+
+
+def test_replace_changes_rows_and_schema_and_keeps_labels(spark):
+    wh = Warehouse.fresh(spark, "t")
+    wh.replace("dim", spark.createDataFrame([(1, "a")], "k int, v string"), "silver", "a dimension")
+    wh.replace("dim", spark.createDataFrame([(2, 3.5, "b")], "k long, w double, v string"))
+    assert wh.read("dim").columns == ["k", "w", "v"]
+    assert rows(wh, "dim") == [(2, 3.5, "b")]
+    assert wh.properties("dim")["quality"] == "silver" and wh.comment("dim") == "a dimension"

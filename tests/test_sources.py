@@ -1,7 +1,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from tests.landing import write_csv
 from tierflow.plans.access import query_csv_path, read_csv_positional, register_csv_table

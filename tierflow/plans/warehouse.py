@@ -10,6 +10,7 @@ map applied in one projection.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,10 +27,6 @@ def _dec(p: int, s: int) -> Converter:
     return lambda c: to_decimal(c, p, s)
 
 
-def _keep(c: Column) -> Column:
-    return c
-
-
 def _modified_date(c: Column) -> Column:
     return parse_date(c, DAY_MONTH_YY)
 
@@ -145,11 +142,23 @@ def fact_provider_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_extract(spark, tables_dir, "fact_provider")
 
 
+def run_all_loads(spark: SparkSession, tables_dir: str, target, parallel: int = 3) -> None:
+    """Run the six loads into one target; independent loads run as concurrent Spark jobs.
+
+    The loads share no table, so running them from a few threads lets small
+    dimension loads use the cores a large fact load leaves idle. Any failure
+    is raised after the others finish.
+    """
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(load_extract, spark, tables_dir, load, target) for load in LOADS]
+        for f in futures:
+            f.result()
+
+
 def tier_row_counts(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
     """Run all six loads, then count the rows of each of the 18 tier tables."""
     target = target or CatalogTarget(Warehouse.fresh(spark, "dw"))
-    for load in LOADS:
-        load_extract(spark, tables_dir, load, target)
+    run_all_loads(spark, tables_dir, target)
     counts = None
     for load in LOADS:
         for tier in TIERS:

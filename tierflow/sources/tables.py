@@ -58,6 +58,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _same_columns(a: StructType, b: StructType) -> bool:
+    """Same column names and types, nullability aside."""
+    return [(f.name.lower(), f.dataType.simpleString()) for f in a] == [(f.name.lower(), f.dataType.simpleString()) for f in b]
+
+
 def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
@@ -187,8 +192,19 @@ class Warehouse:
 
     def point(self, table: str, location: str, schema: StructType, tier: str | None = None,
               comment: str | None = None, recursive: bool = False) -> None:
-        """Register `table` over `location`, or move its catalog entry there."""
-        if not self.exists(table):
+        """Register `table` over `location`, or move its catalog entry there.
+
+        When the new version has other columns, the entry is registered again
+        with the new schema and the same comment and properties; the files of
+        older versions stay where they are.
+        """
+        if self.exists(table) and not _same_columns(self.spark.table(self.name(table)).schema, schema):
+            kept_comment = self.comment(table)
+            kept = {k: v for k, v in self.properties(table).items() if not k.startswith(("transient", "spark."))}
+            self.spark.sql(f"DROP TABLE {self.name(table)}")
+            self._register(table, schema, location, recursive=recursive)
+            self.describe(table, comment=kept_comment, properties=kept)
+        elif not self.exists(table):
             self._register(table, schema, location, recursive=recursive)
             self.describe(table, tier, comment)
         else:
