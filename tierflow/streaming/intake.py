@@ -3,8 +3,8 @@
 A stateful streaming aggregation with no watermark: a late file still updates
 its day, and the state (one row per day and program) is kept in the
 checkpoint, so a restart neither loses nor doubles lines. Each micro-batch
-emits the groups it changed (update mode) and a keyed snapshot table takes
-those rows by key.
+emits the groups it changed (update mode) and a keyed table takes those rows
+by key, the later batch winning.
 """
 
 from __future__ import annotations
