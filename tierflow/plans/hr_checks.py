@@ -5,7 +5,8 @@ columns in another order would silently swap values. Before loading, every
 landed file's header is compared with the column list stored at the first
 load (case ignored). Files are taken in name order; the first file that
 differs is rejected and stops the run, and the files after it are skipped.
-Only the files before it are loaded.
+Only the files before it are loaded, typed and checked like every employee
+line (a start date not after 2018-01-01 stops the load).
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ import csv
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tierflow.plans.hr import employee_lines
+from tierflow.operators.quality import check_fail_rules
+from tierflow.plans.hr import VALID_DATE, employee_lines
 from tierflow.sources.files import list_files, read_first_line, read_landed_csv
 from tierflow.sources.tables import Warehouse
 
@@ -57,6 +59,7 @@ def check_headers(wh: Warehouse, landing, columns: list[str]) -> DataFrame:
             statuses.append((name, "loaded"))
             accepted.append(path)
     if accepted:
-        lines = read_landed_csv(spark, accepted, columns, landing.arrivals)
-        wh.replace("employee_checked_silver", employee_lines(lines), "silver", "Employee lines of files with a matching header")
+        lines = employee_lines(read_landed_csv(spark, accepted, columns, landing.arrivals))
+        check_fail_rules(lines, [VALID_DATE])
+        wh.replace("employee_checked_silver", lines, "silver", "Employee lines of files with a matching header")
     return spark.createDataFrame(statuses, STATUS_SCHEMA)
