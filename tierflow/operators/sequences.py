@@ -1,11 +1,13 @@
 """Ordered scans per key that stay parallel when one key holds most of the rows.
 
 A window `PARTITION BY key ORDER BY ...` sends every row of a key to one task:
-a key with a third of all rows is then sorted by a single task. These
-operators range-partition on (key, order) instead, so a hot key is cut into
-several ordered pieces, compute the scan inside each piece, and stitch the
-pieces together through a small table with one row per piece (at most a
-few rows per key, one per range it spans).
+a key with a third of all rows is then sorted by a single task. A cheap
+pre-pass counts rows per key (a partial aggregate) and finds the hot keys,
+those with more than `hot_rows` rows. Every other key uses the plain window.
+The hot keys are range-partitioned on (key, order) instead: each is cut into
+several ordered pieces, the scan runs inside each piece, and the pieces are
+stitched together through a small table with one row per piece (a few rows
+per key, one per range it spans).
 """
 
 from __future__ import annotations
@@ -17,6 +19,10 @@ from pyspark.sql import functions as F
 
 from tierflow.sources.tables import checkpointed
 
+# Rows of one key that a single task still sorts comfortably; keys with more
+# rows take the range-partitioned path.
+HOT_ROWS = 2_000_000
+
 _PIECE = "__piece"
 _POS = "__pos"
 _SIZE = "__size"
@@ -31,13 +37,39 @@ def _pieces(df: DataFrame, key: str, order: Sequence[Column], ranges: int | None
     return checkpointed(cut.withColumn(_POS, F.row_number().over(w)).withColumn(_SIZE, F.count(F.lit(1)).over(every)))
 
 
+def _hot_keys(df: DataFrame, key: str, hot_rows: int) -> DataFrame | None:
+    """Keys with more than `hot_rows` rows, stored once; None when there are none.
+
+    At most rows / hot_rows keys qualify, so the result is small.
+    """
+    counts = df.groupBy(F.col(key).alias("__hot_key")).agg(F.count(F.lit(1)).alias("__n"))
+    hot = checkpointed(counts.where(F.col("__n") > hot_rows).select("__hot_key"))
+    return hot if hot.take(1) else None
+
+
+def _split(df: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    cond = df[key].eqNullSafe(hot["__hot_key"])
+    return df.join(hot, cond, "left_anti"), df.join(hot, cond, "left_semi")
+
+
 def previous_in_order(df: DataFrame, key: str, order: Sequence[Column], columns: Sequence[str],
-                      prefix: str = "previous_", ranges: int | None = None) -> DataFrame:
+                      prefix: str = "previous_", ranges: int | None = None, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Add the values of `columns` from the previous row of the same key in `order`.
 
     The first row of a key gets NULLs. `order` must be a total order within a
     key, and the same order on any run, for the result to be deterministic.
     """
+    w = Window.partitionBy(key).orderBy(*order)
+    hot = _hot_keys(df, key, hot_rows)
+    if hot is None:
+        return df.select("*", *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in columns])
+    cool, heavy = _split(df, key, hot)
+    plain = cool.select("*", *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in columns])
+    return plain.unionByName(_previous_in_pieces(heavy, key, order, columns, prefix, ranges))
+
+
+def _previous_in_pieces(df: DataFrame, key: str, order: Sequence[Column], columns: Sequence[str],
+                        prefix: str, ranges: int | None) -> DataFrame:
     cut = _pieces(df, key, order, ranges)
     w = Window.partitionBy(key, _PIECE).orderBy(*order)
     inner = cut.select("*", *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in columns])
@@ -59,8 +91,19 @@ def previous_in_order(df: DataFrame, key: str, order: Sequence[Column], columns:
 
 
 def running_count(df: DataFrame, key: str, order: Sequence[Column], flag: str, name: str,
-                  ranges: int | None = None) -> DataFrame:
+                  ranges: int | None = None, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Add the number of rows with `flag` true up to and including each row, per key in `order`."""
+    upto = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hot = _hot_keys(df, key, hot_rows)
+    if hot is None:
+        return df.withColumn(name, F.sum(F.col(flag).cast("long")).over(upto))
+    cool, heavy = _split(df, key, hot)
+    plain = cool.withColumn(name, F.sum(F.col(flag).cast("long")).over(upto))
+    return plain.unionByName(_running_count_in_pieces(heavy, key, order, flag, name, ranges))
+
+
+def _running_count_in_pieces(df: DataFrame, key: str, order: Sequence[Column], flag: str, name: str,
+                             ranges: int | None) -> DataFrame:
     cut = _pieces(df, key, order, ranges)
     w = Window.partitionBy(key, _PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner = cut.withColumn("__local", F.sum(F.col(flag).cast("long")).over(w))
