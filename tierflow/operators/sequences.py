@@ -17,12 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierflow.operators.skew import HOT_ROWS, hot_keys, split_hot
 from tierflow.sources.tables import checkpointed
 
-# Rows of one key that a single task still sorts comfortably; keys with more
-# rows take the range-partitioned path.
-HOT_ROWS = 2_000_000
-
 _PIECE = "__piece"
 _POS = "__pos"
 _SIZE = "__size"
@@ -37,21 +34,6 @@ def _pieces(df: DataFrame, key: str, order: Sequence[Column], ranges: int | None
     return checkpointed(cut.withColumn(_POS, F.row_number().over(w)).withColumn(_SIZE, F.count(F.lit(1)).over(every)))
 
 
-def _hot_keys(df: DataFrame, key: str, hot_rows: int) -> DataFrame | None:
-    """Keys with more than `hot_rows` rows, stored once; None when there are none.
-
-    At most rows / hot_rows keys qualify, so the result is small.
-    """
-    counts = df.groupBy(F.col(key).alias("__hot_key")).agg(F.count(F.lit(1)).alias("__n"))
-    hot = checkpointed(counts.where(F.col("__n") > hot_rows).select("__hot_key"))
-    return hot if hot.take(1) else None
-
-
-def _split(df: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
-    cond = df[key].eqNullSafe(hot["__hot_key"])
-    return df.join(hot, cond, "left_anti"), df.join(hot, cond, "left_semi")
-
-
 def previous_in_order(df: DataFrame, key: str, order: Sequence[Column], columns: Sequence[str],
                       prefix: str = "previous_", ranges: int | None = None, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Add the values of `columns` from the previous row of the same key in `order`.
@@ -60,10 +42,10 @@ def previous_in_order(df: DataFrame, key: str, order: Sequence[Column], columns:
     key, and the same order on any run, for the result to be deterministic.
     """
     w = Window.partitionBy(key).orderBy(*order)
-    hot = _hot_keys(df, key, hot_rows)
+    hot = hot_keys(df, key, hot_rows)
     if hot is None:
         return df.select("*", *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in columns])
-    cool, heavy = _split(df, key, hot)
+    cool, heavy = split_hot(df, key, hot)
     plain = cool.select("*", *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in columns])
     return plain.unionByName(_previous_in_pieces(heavy, key, order, columns, prefix, ranges))
 
@@ -94,10 +76,10 @@ def running_count(df: DataFrame, key: str, order: Sequence[Column], flag: str, n
                   ranges: int | None = None, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Add the number of rows with `flag` true up to and including each row, per key in `order`."""
     upto = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hot = _hot_keys(df, key, hot_rows)
+    hot = hot_keys(df, key, hot_rows)
     if hot is None:
         return df.withColumn(name, F.sum(F.col(flag).cast("long")).over(upto))
-    cool, heavy = _split(df, key, hot)
+    cool, heavy = split_hot(df, key, hot)
     plain = cool.withColumn(name, F.sum(F.col(flag).cast("long")).over(upto))
     return plain.unionByName(_running_count_in_pieces(heavy, key, order, flag, name, ranges))
 

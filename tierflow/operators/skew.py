@@ -1,0 +1,33 @@
+"""Finding and splitting off hot keys: keys that hold too many rows for one task.
+
+A pre-pass counts rows per key with a partial aggregate (one row per key and
+map task leaves each task), keeps the keys above a threshold, and stores them.
+At most rows / threshold keys qualify, so the stored set is small. Operators
+then treat the rows of hot keys apart, by range pieces or salted buckets,
+and every other key the plain way.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierflow.sources.tables import checkpointed
+
+# Rows of one key that a single task still handles comfortably.
+HOT_ROWS = 2_000_000
+
+HOT_KEY = "__hot_key"
+
+
+def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame | None:
+    """Keys of `df` with more than `hot_rows` rows (column `__hot_key`), or None when there are none."""
+    counts = df.groupBy(F.col(key).alias(HOT_KEY)).agg(F.count(F.lit(1)).alias("__n"))
+    hot = checkpointed(counts.where(F.col("__n") > hot_rows).select(HOT_KEY))
+    return hot if hot.take(1) else None
+
+
+def split_hot(df: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows of ordinary keys, rows of hot keys)."""
+    cond = df[key].eqNullSafe(hot[HOT_KEY])
+    return df.join(hot, cond, "left_anti"), df.join(hot, cond, "left_semi")

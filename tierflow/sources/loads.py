@@ -26,11 +26,10 @@ type fails the load before anything is written.
 from __future__ import annotations
 
 import csv
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
@@ -181,11 +180,11 @@ def load_new_files(
         _record(wh, table, "pending", batch_id, paths)
     if merge_schema and wh.exists(table):
         _add_columns(wh, table, target)
-    # The row count is collected while the batch is written, with no second pass.
-    written = Observation(f"load_{table}_{batch_id}_{uuid.uuid4().hex[:8]}")
-    wh.write_batch(table, batch.observe(written, F.count(F.lit(1)).alias("rows")), batch_id, tier, comment)
+    wh.write_batch(table, batch, batch_id, tier, comment)
     _record(wh, table, "committed", batch_id, paths)
-    return LoadReport(batch_id, tuple(paths), int(written.get["rows"]))
+    # Counted from the written batch folder (Parquet row counts come from file footers).
+    added = spark.read.parquet(f"{wh.path(table)}/batch-{batch_id:010d}").count()
+    return LoadReport(batch_id, tuple(paths), added)
 
 
 def _grown_schema(wh: Warehouse, table: str, groups, types: Mapping[str, DataType]) -> StructType:
