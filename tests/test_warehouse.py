@@ -23,3 +23,27 @@ def test_rerun_replaces_each_tier(spark, sf001):
         gold = tiered_load(target, LOADS["fact_hr"], read_table(spark, sf001, "hr_perf_fact"))
     assert not compare(gold, "fact_hr_load", sf001)
     assert target.warehouse.properties("fact_hr_gold")["quality"] == "gold"
+
+
+def test_partitioned_jdbc_read_returns_every_row_once(spark, sf001):
+    from tierflow.sources.jdbc import JdbcPartitioning, read_jdbc, write_jdbc
+
+    url = f"jdbc:derby:memory:parts{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    kpis = read_table(spark, sf001, "kpi_dim").select("pk_kpi_id", "kpi_group")
+    write_jdbc(kpis, url, "kpis", props)
+    parts = read_jdbc(spark, url, "kpis", props, JdbcPartitioning("pk_kpi_id", 1000, 1140, 4))
+    assert parts.rdd.getNumPartitions() == 4
+    assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, kpis.collect()))
+
+
+def test_declared_table_is_created_once(spark):
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    wh = Warehouse.fresh(spark, "t")
+    schema = StructType([StructField("k", IntegerType()), StructField("v", StringType())])
+    wh.create_empty("declared", schema, "silver", "a declared table")
+    wh.write_batch("declared", spark.createDataFrame([(1, "a")], schema), 1)
+    wh.create_empty("declared", schema, "silver", "a declared table")
+    assert [tuple(r) for r in wh.read("declared").collect()] == [(1, "a")]
+    assert [(f.name, f.dataType) for f in wh.read("declared").schema] == [("k", IntegerType()), ("v", StringType())]
