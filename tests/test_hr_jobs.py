@@ -131,3 +131,22 @@ def test_keyed_table_compacts_without_changing_the_result(spark, workdir):
         got = {r.id: (r.v, r.t) for r in wh.read("k").collect()}
         assert got == {i: (v, t) for i, (v, t, _) in expected.items()}
     assert sorted(r.id for r in table.current().where(F.col("v").isNotNull()).collect()) == list(range(6))
+
+
+def test_concurrent_refresh_keeps_gold_when_the_start_date_rule_fails(spark, workdir):
+    from tierflow.plans.hr_jobs import refresh_employee_gold
+
+    emp = os.path.join(workdir, "emp")
+    tr = os.path.join(workdir, "tr")
+    write_csv(emp, "e1.csv", EMPLOYEE_SOURCE_COLUMNS, [employee("1"), employee("2")], T0)
+    write_csv(tr, "t1.csv", TRAINING_SOURCE_COLUMNS, [training("1"), training("2")], T0)
+    wh = Warehouse.fresh(spark, "t")
+    before = sorted(tuple(r) for r in refresh_employee_gold(wh, Landing(emp), Landing(tr)).select("employee_id", "training_program_name").collect())
+    assert before == [(1, "Safety"), (2, "Safety")]
+    write_csv(emp, "e2.csv", EMPLOYEE_SOURCE_COLUMNS, [employee("3", start="31-Dec-17")], T0 + dt.timedelta(days=1))
+    write_csv(tr, "t2.csv", TRAINING_SOURCE_COLUMNS, [training("3")], T0 + dt.timedelta(days=1))
+    with pytest.raises(ExpectationFailed):
+        refresh_employee_gold(wh, Landing(emp), Landing(tr))
+    after = sorted(tuple(r) for r in wh.read("employee_gold").select("employee_id", "training_program_name").collect())
+    assert after == before
+    assert wh.read("training_silver").count() == 3  # the training ingest itself went through
