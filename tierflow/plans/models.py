@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tierflow.functions.cleaning import DAY_MONTH_YYYY, parse_date, to_int
 from tierflow.plans.hr import current_employees, department, latest_surveys
 from tierflow.sources.files import read_table
+from tierflow.sources.tables import checkpointed
 
 CATEGORICAL = [
     "department", "division", "business_unit", "pay_zone", "employee_type", "employee_classification_type",
@@ -83,7 +84,8 @@ def fit_attrition(features: DataFrame, seed: int = 7, test_share: float = 0.2) -
 
 
 def attrition_scores(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, float]:
-    feats = employee_features(current_employees(read_table(spark, tables_dir, "employee_feed")))
+    # Stored once: fitting, evaluating and scoring all read the same feature rows.
+    feats = checkpointed(employee_features(current_employees(read_table(spark, tables_dir, "employee_feed"))))
     fitted = fit_attrition(feats)
     stayers = feats.where(F.col("exit_date").isNull())
     scored = fitted.model.transform(stayers).select(
@@ -99,9 +101,10 @@ def attrition_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def engagement_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features of every current employee with its latest survey's engagement score, stored once."""
     feats = employee_features(current_employees(read_table(spark, tables_dir, "employee_feed")))
     surveys = latest_surveys(read_table(spark, tables_dir, "survey_feed")).select("employee_id", "engagement_score")
-    return feats.join(surveys, "employee_id", "left")
+    return checkpointed(feats.join(surveys, "employee_id", "left"))
 
 
 def fit_engagement(labeled: DataFrame, seed: int = 7, test_share: float = 0.2) -> Fitted:
