@@ -59,6 +59,7 @@ def test_fuzzy_parties_never_mix_customers_and_join_their_versions(spark, sf001)
 
 
 def test_fuzzy_keys_ignore_case_accents_and_word_order(spark):
+    # Names and addresses made up for the test.
     lines = spark.createDataFrame(
         [("a", 1, "Soló Kamar", "111", "Quiaexa Street 150, Aedorul"),
          ("b", 1, "KAMAR SOLO", "222", "Quiaexa St 150, Aedorul"),

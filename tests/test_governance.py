@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tierflow.operators import governance as G
 from tierflow.plans.access import publish_governed_views
 
+# Principals, groups and objects in these tests are made up for the test.
 LOG_SCHEMA = "seq long, event_time timestamp, action string, principal string, privilege string, object_type string, object_name string, group_name string"
 T = dt.datetime(2024, 1, 1)
 

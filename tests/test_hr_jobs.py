@@ -12,6 +12,7 @@ from tierflow.plans.hr_jobs import Landing, publish_employee_training, run_emplo
 from tierflow.sources.tables import Warehouse
 from tierflow.streaming.keyed import KeyedTable
 
+# Landing files below hold made-up employees and training lines (see tests/landing.py).
 T0 = dt.datetime(2024, 1, 1, 8, 0)
 
 
