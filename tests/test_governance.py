@@ -74,3 +74,32 @@ def test_stored_views_depend_on_the_session_user(spark):
     assert {r.region for r in spark.table(views["redact"]).collect()} == {"REDACTED"}
     assert [r.year for r in spark.table(views["restrict"]).collect()] == ["2017"]
     assert sorted(r.region for r in spark.table(views["mask"]).collect()) == ["Xxxxx", "Xxxxx"]
+
+
+def _mask(text):
+    if text is None:
+        return None
+    return "".join("X" if c.isupper() else "x" if c.islower() else "n" if c.isdigit() else c for c in text)
+
+
+def _year_before_2018(text):
+    import re
+
+    t = (text or "").strip()
+    return bool(re.fullmatch(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)", t)) and int(float(t.split(".")[0] or "0")) < 2018
+
+
+def test_vehicle_views_for_a_member_and_an_outsider(spark, sf001):
+    from tierflow.plans import access
+    from tierflow.sources.files import read_table
+
+    member = access.group_members_current(spark, sf001).where(F.col("group_name") == "account users").first().principal
+    base = [tuple(r) for r in read_table(spark, sf001, "vehicle_stats").collect()]
+    redacted = [tuple(r) for r in access.vehicle_redact_view(spark, sf001, reader=member.upper()).collect()]
+    assert sorted(redacted, key=repr) == sorted([("REDACTED", c, "REDACTED", *rest) for _, c, _, *rest in base], key=repr)
+    restricted = [tuple(r) for r in access.vehicle_restrict_rows(spark, sf001, reader=member).collect()]
+    assert sorted(restricted, key=repr) == sorted([r for r in base if _year_before_2018(r[5])], key=repr)
+    masked = [tuple(r) for r in access.vehicle_mask_view(spark, sf001, reader=member).collect()]
+    assert sorted(masked, key=repr) == sorted([(_mask(r[0]), *r[1:]) for r in base], key=repr)
+    outsider = [tuple(r) for r in access.vehicle_mask_view(spark, sf001, reader="nobody@corp.example").collect()]
+    assert sorted(outsider, key=repr) == sorted(base, key=repr)
