@@ -1,6 +1,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tierflow.functions.cleaning import DAY_MON_YY, DAY_MONTH_YY, iso_date, parse_date, to_decimal, to_int
@@ -49,3 +51,17 @@ def test_mask_suffix_column_and_stored_function_agree(spark):
     assert one_col(spark, values, mask_suffix) == expected
     name = register_mask_suffix(spark, "default.test_mask_suffix")
     assert one_col(spark, values, lambda c: F.expr(f"{name}(x)")) == expected
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(max_size=12)), min_size=1, max_size=20))
+def test_masks_keep_the_length(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "x string")
+    rows = df.select("x", mask_characters(F.col("x")).alias("m"), mask_suffix(F.col("x")).alias("s"),
+                     F.length("x").alias("n"), F.length(mask_characters(F.col("x"))).alias("nm"),
+                     F.length(mask_suffix(F.col("x"))).alias("ns")).collect()
+    for r in rows:
+        assert (r.m is None) == (r.x is None) and (r.s is None) == (r.x is None)
+        if r.x is not None:
+            assert r.n == r.nm == r.ns
+            assert r.s[-2:] == r.x[-2:] if r.n >= 3 else r.s == r.x
