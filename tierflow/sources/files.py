@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tierflow.sources.tables import checkpointed
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet extract `<tables_dir>/<name>.parquet`."""
@@ -57,8 +59,11 @@ def with_file_lineage(df: DataFrame, columns: Sequence[str], arrivals: DataFrame
     if arrivals is None:
         return lined.select("source_file", F.col("__mtime").alias("arrived_at"), *columns)
     # One arrival per file name: a folder holds one file under a name, the
-    # latest delivered.
-    log = arrivals.groupBy(F.col("source_file").alias("__log_file")).agg(F.max("arrived_at").alias("__log_arrived"))
+    # latest delivered. Reduced and stored once, so a stream's micro-batches
+    # join a small stored table instead of reducing the log again each time.
+    log = checkpointed(
+        arrivals.groupBy(F.col("source_file").alias("__log_file")).agg(F.max("arrived_at").alias("__log_arrived"))
+    )
     joined = lined.join(log, lined["source_file"] == log["__log_file"], "left")
     return joined.select("source_file", F.coalesce("__log_arrived", "__mtime").alias("arrived_at"), *columns)
 
