@@ -1,4 +1,4 @@
-"""Words of a text and their hashes, shared by the operators that compare texts by words."""
+"""Words of a text as column expressions, shared by the operators that count them."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # Words are runs of characters other than the blank and the control characters
 # tab, line feed, vertical tab, form feed and carriage return.
-BLANKS = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _BREAK_PATTERN = r"[\x20\x09-\x0D]+"
 
@@ -17,6 +16,6 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), _BREAK_PATTERN), lambda w: w != "")
 
 
-def word_hashes(text: Column) -> Column:
-    """A 64-bit hash of every word of a text, in order."""
-    return F.transform(words(text), lambda w: F.xxhash64(w))
+def word_count(text: Column) -> Column:
+    """Number of words of a text; 0 for a NULL text."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
