@@ -5,7 +5,7 @@ merged on its own. The distinct pieces of a batch that the worker has not met
 before are merged together: pieces of similar length form one padded matrix of
 token ranks, and each round merges the leftmost pair of least rank in every
 row, looks new pairs up in a hash table and closes the gaps. No text is
-shuffled, and a worker keeps at most `CACHE_PIECES` merged pieces.
+shuffled, and what a worker remembers is bounded.
 
 Missing texts encode like empty ones, to no tokens. Texts of any length are
 encoded whole. Decoding gives back the exact bytes; NULL token lists decode to
@@ -16,7 +16,10 @@ from __future__ import annotations
 
 import base64
 import heapq
+import os
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +31,19 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 # How this vocabulary's texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHE_PIECES = 400_000  # merged pieces a worker keeps before it starts afresh
-CACHE_PIECE_BYTES = 64  # longer pieces are merged each time they occur
+CACHE_PARTS = 500_000  # parts of texts a worker remembers before it starts afresh
+CACHE_TOKENS = 8_000_000  # and their tokens
 MATRIX_WIDTH = 1024  # longer pieces are merged one by one, in n log n steps
 MATRIX_CELLS = 4_000_000
-ROWS_AT_ONCE = 256  # texts encoded together
+ROWS_AT_ONCE = 1024  # texts encoded together
 _NONE = np.int64(2**40)  # rank of a pair that is no token
+_WIDE_GAP = re.compile(r"\s\s").search
 
 
-def read_ranks(spark: SparkSession, path: str) -> list[bytes]:
-    """Token bytes by rank, from a file of `base64 rank` lines that the session can read."""
-    rows = spark.read.text(path).where("value != ''").collect()
-    pairs = [r.value.split() for r in rows]
+def read_ranks(path: str) -> list[bytes]:
+    """Token bytes by rank, from a local file of `base64 rank` lines."""
+    with open(path, "rb") as lines:
+        pairs = [line.split() for line in lines if line.strip()]
     tokens = [b""] * len(pairs)
     for token, rank in pairs:
         tokens[int(rank)] = base64.b64decode(token)
@@ -95,39 +99,39 @@ class Merger:
             open_ = open_[~hit & (self.keys[slot[open_]] != -1)]
         return found
 
-    def merge_matrix(self, ids: np.ndarray, length: np.ndarray) -> list[np.ndarray]:
-        """Merge every row of a matrix padded with -1 until no pair is a token."""
-        out: list[np.ndarray] = [None] * len(ids)
+    def merge_matrix(self, ids: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge every row of a matrix padded with -1 until no pair is a token; the merged rows and their lengths."""
+        out, out_length = ids.copy(), length.copy()
         row = np.arange(len(ids))
         rank = self.pair_ranks(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(len(ids), -1)
-        while len(ids):
-            at = rank.argmin(axis=1) if rank.shape[1] else np.zeros(len(ids), np.int64)
-            best = rank[np.arange(len(ids)), at] if rank.shape[1] else np.full(len(ids), _NONE)
+        while rank.shape[1]:
+            at = rank.argmin(axis=1)
+            best = rank[np.arange(len(ids)), at]
             done = best == _NONE
             if done.any():
-                for i in np.flatnonzero(done):
-                    out[row[i]] = ids[i, : length[i]].astype(np.int32)
+                out[row[done], : ids.shape[1]], out_length[row[done]] = ids[done], length[done]
                 go = ~done
                 ids, rank, row, length, at, best = ids[go], rank[go], row[go], length[go], at[go], best[go]
                 if not len(ids):
-                    break
+                    return out, out_length
             n, width = ids.shape
-            every = np.arange(n)
-            ids[every, at] = best
+            ids[np.arange(n), at] = best
             # Close the gap: all that stands right of the merged pair moves one to the left.
-            cols = np.arange(width - 1)
-            ids = np.take_along_axis(ids, cols + (cols > at[:, None]), axis=1)
-            cols = cols[: width - 2]
-            rank = np.take_along_axis(rank, cols + (cols >= at[:, None]), axis=1)
+            cols = np.arange(width)
+            ids = ids[cols != at[:, None] + 1].reshape(n, width - 1)
             length = length - 1
             if width > 2:
+                rank = rank[cols[:-1] != np.minimum(at, width - 3)[:, None] + (at < width - 2)[:, None]].reshape(n, width - 2)
                 has = np.flatnonzero(at < width - 2)
                 rank[has, at[has]] = self.pair_ranks(ids[has, at[has]], ids[has, at[has] + 1])
                 has = np.flatnonzero(at > 0)
                 rank[has, at[has] - 1] = self.pair_ranks(ids[has, at[has] - 1], ids[has, at[has]])
+            else:
+                rank = rank[:, :0]
             width = int(length.max())
             ids, rank = ids[:, :width], rank[:, : max(width - 1, 0)]
-        return out
+        out[row, : ids.shape[1]], out_length[row] = ids, length
+        return out, out_length
 
     def merge_long(self, piece: bytes) -> np.ndarray:
         """The same merges for one very long piece, found with a heap."""
@@ -158,33 +162,45 @@ class Merger:
             offer(before[i]), offer(i)
         return np.array([t for t in ids if t is not None], np.int32)
 
-    def merge(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Token ids of every piece, merged in matrices of pieces of similar length."""
-        out: list[np.ndarray] = [None] * len(pieces)
+    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all pieces one after another, and how many each has."""
         length = np.fromiter(map(len, pieces), np.int64, len(pieces))
         order = np.argsort(length, kind="stable")
-        order = order[: np.searchsorted(length[order], MATRIX_WIDTH, "right")]
-        for i in np.flatnonzero(length > MATRIX_WIDTH):
-            out[i] = self.merge_long(pieces[i])
-        lo = 0
-        while lo < len(order):
+        short = int(np.searchsorted(length[order], MATRIX_WIDTH, "right"))
+        found, sizes, lo = [], np.zeros(len(pieces), np.int64), 0
+        while lo < short:
             least = int(length[order[lo]])
-            hi = int(np.searchsorted(length[order], max(least + 1, least * 5 // 4), "right"))
-            width = int(length[order[hi - 1]])
-            hi = min(hi, lo + max(1, MATRIX_CELLS // width))
+            hi = int(np.searchsorted(length[order[:short]], max(least + 1, least * 5 // 4), "right"))
+            hi = min(hi, lo + max(1, MATRIX_CELLS // int(length[order[hi - 1]])))
             part = order[lo:hi]
-            flat = np.frombuffer(b"".join([pieces[i] for i in part]), np.uint8)
-            inside = np.arange(width) < length[part][:, None]
+            inside = np.arange(length[part[-1]]) < length[part][:, None]
             ids = np.full(inside.shape, -1, np.int64)
-            ids[inside] = self.byte_ids[flat]
-            for i, merged in zip(part, self.merge_matrix(ids, length[part].copy()), strict=True):
-                out[i] = merged
+            ids[inside] = self.byte_ids[np.frombuffer(b"".join([pieces[i] for i in part]), np.uint8)]
+            merged, sizes[part] = self.merge_matrix(ids, length[part])
+            found.append(merged[np.arange(merged.shape[1]) < sizes[part][:, None]])
             lo = hi
-        return out
+        for i in order[short:]:
+            found.append(self.merge_long(pieces[i]))
+            sizes[i] = len(found[-1])
+        flat = np.concatenate(found) if found else np.empty(0, np.int64)
+        starts = np.empty(len(pieces), np.int64)
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+        return _gathered(flat, starts, sizes).astype(np.int32), sizes
+
+
+def _gathered(flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """flat[start : start + size] for every pair of bounds, one after another."""
+    ends = np.cumsum(size)
+    return flat[np.repeat(start - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 class Encoder:
-    """Encodes batches of texts, remembering the pieces merged so far."""
+    """Encodes batches of texts, remembering the parts of texts merged so far.
+
+    No piece reaches across a single blank between two words, so texts are cut at
+    blanks first, and only parts not met before are split by the pattern. Texts with
+    several white-space characters in a row are split whole.
+    """
 
     def __init__(self, tokens: list[bytes], pattern: str):
         self.merger, self.split = Merger(tokens), regex.compile(pattern).findall
@@ -192,46 +208,43 @@ class Encoder:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.merged: list[np.ndarray] = []
+        self.flat, self.start, self.size = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _parts(self, text: str) -> list[str]:
+        """Keys of the parts of a text: what follows a blank, or a line feed and what stands there as it is."""
+        if _WIDE_GAP(text):
+            return ["\n" + piece for piece in self.split(text)]
+        parts = text.split(" ")
+        parts[0] = "\n" + parts[0]
+        return parts
+
+    def _learn(self, parts: list[str]) -> None:
+        pieces = [self.split(p[1:] if p[:1] == "\n" else " " + p) for p in parts]
+        distinct = dict.fromkeys(chain.from_iterable(pieces))
+        flat, size = self.merger.merge([p.encode("utf-8") for p in distinct])
+        start = np.cumsum(size) - size
+        number = dict(zip(distinct, range(len(distinct)), strict=True))
+        count = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        used = np.fromiter(map(number.__getitem__, chain.from_iterable(pieces)), np.int64, int(count.sum()))
+        sums = np.concatenate([[0], np.cumsum(size[used])])[np.concatenate([[0], np.cumsum(count)])]
+        self.known.update(zip(parts, range(len(self.size), len(self.size) + len(parts)), strict=True))
+        self.start = np.concatenate([self.start, len(self.flat) + sums[:-1]])
+        self.size = np.concatenate([self.size, np.diff(sums)])
+        self.flat = np.concatenate([self.flat, _gathered(flat, start[used], size[used])])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids one after another, and where each text's ids start."""
-        if len(self.known) > CACHE_PIECES:
+        if len(self.known) > CACHE_PARTS or len(self.flat) > CACHE_TOKENS:
             self._forget()
-        cut = [self.split(t) for t in texts]
-        new = list({p for pieces in cut for p in pieces}.difference(self.known))
-        base = len(self.merged)
-        raw = [p.encode("utf-8") for p in new]
-        local = dict(zip(new, range(base, base + len(new)), strict=True))
-        merged = self.merged + self.merger.merge(raw)
-        index = self.known | local if len(local) * 4 > len(self.known) else _Layered(self.known, local)
-        codes = np.fromiter((index[p] for pieces in cut for p in pieces), np.int64, sum(map(len, cut)))
-        sizes = np.fromiter(map(len, merged), np.int64, len(merged))
-        used, code = np.unique(codes, return_inverse=True)
-        flat = np.concatenate([merged[i] for i in used]) if len(used) else np.empty(0, np.int32)
-        n = sizes[used]
-        starts = np.cumsum(n) - n
-        each = n[code]
-        ends = np.cumsum(each)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = flat[np.repeat(starts[code] - (ends - each), each) + np.arange(total)] if total else flat[:0]
-        bounds = np.concatenate([[0], ends])[np.cumsum([0, *map(len, cut)])]
-        for piece, data in zip(new, raw, strict=True):
-            if len(data) <= CACHE_PIECE_BYTES:
-                self.known[piece] = len(self.merged)
-                self.merged.append(merged[local[piece]])
-        return ids, bounds
-
-
-class _Layered(dict):
-    """Looks pieces up in the new ones first, then in the known ones."""
-
-    def __init__(self, known: dict[str, int], new: dict[str, int]):
-        super().__init__(new)
-        self.known = known
-
-    def __missing__(self, piece: str) -> int:
-        return self.known[piece]
+        cut = [self._parts(t) for t in texts]
+        parts = list(chain.from_iterable(cut))
+        new = list(dict.fromkeys(parts).keys() - self.known.keys())
+        if new:
+            self._learn(new)
+        code = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+        size = self.size[code]
+        bounds = np.concatenate([[0], np.cumsum(size)])[np.cumsum([0, *map(len, cut)])]
+        return _gathered(self.flat, self.start[code], size), bounds
 
 
 def _appended(df: DataFrame, name: str, kind) -> StructType:
@@ -243,7 +256,7 @@ def _appended(df: DataFrame, name: str, kind) -> StructType:
 def encode(df: DataFrame, ranks_path: str, text: str = "text", into: str = "token_ids",
            pattern: str = SPLIT_PATTERN) -> DataFrame:
     """`df` with the token ids of its text column, without special tokens."""
-    shared = df.sparkSession.sparkContext.broadcast(read_ranks(df.sparkSession, ranks_path))
+    shared = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     at = df.columns.index(text)
     schema = _appended(df, into, ArrayType(IntegerType()))
 
@@ -262,7 +275,7 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", into: str = "toke
 
 def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """`df` with the bytes that its token ids stand for."""
-    shared = df.sparkSession.sparkContext.broadcast(read_ranks(df.sparkSession, ranks_path))
+    shared = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     at = df.columns.index(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -295,3 +308,12 @@ def token_digests(df: DataFrame, ranks_path: str, id_column: str = "doc_id", tex
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts and digests of every document, with the multilingual rank table in `tokenizer_dir` (default: $TOKENIZER_DIR)."""
+    return token_digests(spark.read.parquet(f"{tables_dir}/documents.parquet"), ranks_file(tokenizer_dir))
+
+
+def ranks_file(tokenizer_dir: str | None = None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
