@@ -216,8 +216,9 @@ def without_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     Columns: doc_id, text (the kept words joined by one blank), kept_sha256, n_words, n_removed.
     """
     doc, text = _text_key()
-    keyed = docs.select("doc_id", "text", doc.alias("_doc"), text.alias("_text"))
-    gone = repeated_windows(keyed.select("_doc", "_text", "text"), size).groupBy("_doc", "_text").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    # Both joins with the texts read the same columns, so that the texts are shuffled once.
+    keyed = docs.select(doc.alias("_doc"), text.alias("_text"), "text")
+    gone = repeated_windows(keyed, size).groupBy("_doc", "_text").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -236,7 +237,8 @@ def without_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
                  *(pa.array(np.concatenate(n) if n else [], pa.int64()) for n in (count, removed))],
                 names=["doc_id", "text", "kept_sha256", "n_words", "n_removed"])
 
-    return keyed.join(gone, ["_doc", "_text"], "left").select("doc_id", "text", "runs").mapInArrow(
+    return keyed.join(gone, ["_doc", "_text"], "left").select(
+        F.nullif("_doc", F.lit(int(_NO_ID))).alias("doc_id"), "text", "runs").mapInArrow(
         cut, "doc_id long, text string, kept_sha256 string, n_words long, n_removed long")
 
 
