@@ -93,3 +93,49 @@ def test_replace_changes_rows_and_schema_and_keeps_labels(spark):
     assert wh.read("dim").columns == ["k", "w", "v"]
     assert rows(wh, "dim") == [(2, 3.5, "b")]
     assert wh.properties("dim")["quality"] == "silver" and wh.comment("dim") == "a dimension"
+
+
+def test_header_in_other_case_and_plus_sign_in_file_name(spark, workdir):
+    landing = os.path.join(workdir, "in")
+    write_csv(landing, "a+b c.csv", ["A", "B"], [[1, "x"]])
+    for merge_schema in (False, True):
+        wh = Warehouse.fresh(spark, "t")
+        load_new_files(wh, "t", landing, TYPES, merge_schema=merge_schema, columns=["source_file", "a", "b"])
+        assert rows(wh) == [("a+b c.csv", 1, "x")]
+
+
+def test_promotions_loaded_before_a_stop_are_not_lost(spark, workdir, monkeypatch):
+    from tierflow.plans import promotions
+    landing = os.path.join(workdir, "in")
+    wh = Warehouse.fresh(spark, "t")
+    for name, kind in (("f1.csv", "2"), ("f2.csv", "1")):
+        write_csv(landing, name, promotions.PROMOTION_COLUMNS, [[name, 1, kind, "n", "2024-01-01"]])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(promotions, "update_where", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            promotions.recode_promotions(wh, landing)
+    assert sorted((r.promotion_id, r.promotion_type) for r in promotions.recode_promotions(wh, landing).collect()) == [("f1.csv", "4"), ("f2.csv", "1")]
+
+
+def test_customer_job_merges_only_new_batches_and_lines_without_an_id(spark, workdir):
+    from tierflow.plans.customers import run_customer_job
+    landing = os.path.join(workdir, "in")
+    wh = Warehouse.fresh(spark, "t")
+    write_csv(landing, "f1.csv", ["customer_id", "customer_name"], [[1, "a"], [None, "no id"]])
+    run_customer_job(wh, landing)
+    write_csv(landing, "f2.csv", ["customer_id", "customer_name"], [[1, "changed"], [2, "b"]])
+    run_customer_job(wh, landing)
+    got = sorted((r.customer_id or 0, r.customer_name) for r in wh.read("customers_silver").collect())
+    assert got == [(0, "no id"), (0, "no id"), (1, "a"), (2, "b")]
+
+
+def test_quoted_values_survive_in_every_vehicle_reader(spark, workdir):
+    from tierflow.plans import access
+    path = os.path.join(workdir, "cars.csv")
+    values = ['a "b" c', "two\nlines", "back\\slash", "a,b"]
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("w,x,y,z\n" + ",".join('"' + v.replace('"', '""') + '"' for v in values) + "\n")
+    wh = Warehouse.fresh(spark, "t")
+    for df in (access.read_csv_positional(spark, path), access.query_csv_path(spark, path)):
+        assert [list(r) for r in df.collect()] == [["w", "x", "y", "z"], values]
+    assert [list(r) for r in access.register_csv_table(spark, wh.name("cars"), path).collect()] == [values]

@@ -92,14 +92,30 @@ def _next_batch(wh: Warehouse, table: str) -> int:
     return max(ids, default=0) + 1
 
 
+_MERGED = "merged_batch"
+
+
+def _unmerged(bronze: DataFrame, merged: int) -> DataFrame:
+    """Lines that a merge can insert: those of later batches, and lines without an id, which are always new."""
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch-(\d+)/", 1).cast("long")
+    return bronze.where(batch > merged).unionByName(bronze.where((batch <= merged) & F.col("customer_id").isNull()))
+
+
 def run_customer_job(wh: Warehouse, landing: str) -> LoadReport:
-    """The repeatable job: load new files into bronze, then insert unseen customers from all of bronze."""
+    """The repeatable job: load new files into bronze, then insert the customers that silver lacks.
+
+    The last merged batch is kept as a property of the silver table, so that a
+    run reads only what an earlier one has not merged.
+    """
     report = load_customer_files_growing(wh, landing)
     if wh.exists("customers_bronze"):
-        bronze = wh.read("customers_bronze")
+        merged = int(wh.properties("customers_silver").get(_MERGED, 0)) if wh.exists("customers_silver") else 0
+        last = loaded_files(wh, "customers_bronze").agg(F.max("batch_id")).first()[0]
+        bronze = _unmerged(wh.read("customers_bronze"), merged)
         # Columns no landed file has carried yet are NULL for every line so far.
         unseen = {c: F.lit(None).cast(t) for c, t in CUSTOMER_TYPES.items() if c not in bronze.columns}
         merge_new_customers(wh, bronze.withColumns(unseen))
+        wh.describe("customers_silver", properties={_MERGED: str(last)})
     return report
 
 

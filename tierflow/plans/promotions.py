@@ -20,18 +20,14 @@ PROMOTION_COLUMNS = ["promotion_id", "customer_id", "promotion_type", "promotion
 def recode_promotions(wh: Warehouse, landing: str, old: str = RETIRED_TYPE, new: str = REPLACEMENT_TYPE) -> DataFrame:
     """Load new promotion files, set type `old` to `new` in the table, check, return the table.
 
-    The update is evaluated on the stored rows and written as a new version of
-    the table; readers see the old version until the new one is complete.
+    The table is rebuilt from all loaded lines, so a run that stopped after
+    loading a file loses nothing; readers see the old version until the new one is complete.
     """
     types = {c: StringType() for c in PROMOTION_COLUMNS}
-    report = load_new_files(wh, "promotions_bronze", landing, types, columns=PROMOTION_COLUMNS, comment="Promotion lines as landed")
-    current = wh.read("promotions") if wh.exists("promotions") else None
-    if report.batch_id is not None:
-        added = wh.spark.read.parquet(f"{wh.path('promotions_bronze')}/batch-{report.batch_id:010d}")
-        current = added if current is None else current.unionByName(added)
-    if current is None:
+    load_new_files(wh, "promotions_bronze", landing, types, columns=PROMOTION_COLUMNS, comment="Promotion lines as landed")
+    if not wh.exists("promotions_bronze"):
         raise ValueError("no promotion files have landed")
-    recoded = update_where(current, F.col("promotion_type") == old, {"promotion_type": new})
+    recoded = update_where(wh.read("promotions_bronze"), F.col("promotion_type") == old, {"promotion_type": new})
     wh.replace("promotions", recoded, "silver", "Promotions with retired types recoded")
     table = wh.read("promotions")
     report = check_report(

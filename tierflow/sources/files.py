@@ -42,8 +42,8 @@ CSV_OPTIONS = {
 
 
 def file_name(path: Column) -> Column:
-    """Base name of a file URI, percent-decoding included."""
-    return F.regexp_extract(F.url_decode(path), r"([^/]*)$", 1)
+    """Base name of a file URI, percent-decoding included; a plus sign stands for itself."""
+    return F.regexp_extract(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), r"([^/]*)$", 1)
 
 
 def with_file_lineage(df: DataFrame, columns: Sequence[str], arrivals: DataFrame | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ with the same files, so a crash between the append and the record neither
 loses nor doubles a file. A file is known by its path: a changed file under
 a loaded path is not loaded again.
 
-CSV files are read by header name, never by position: files are grouped by
+CSV files are read by header name in any case, never by position: files are grouped by
 their header and each group is read with its own column list. With
 `merge_schema`, columns not yet in the table are added (in first-seen order)
 and existing columns keep their type; a value that does not fit its column's
@@ -164,8 +164,9 @@ def load_new_files(
         target = StructType([StructField(n, types.get(n, StringType()), True) for n in names])
     parts = []
     for cols, df in groups:
+        present = {c.lower() for c in cols} | {"source_file"}
         parts.append(df.select(*[
-            (_typed(f.name, f.dataType) if f.name in cols or f.name == "source_file" else F.lit(None).cast(f.dataType)).alias(f.name)
+            (_typed(f.name, f.dataType) if f.name.lower() in present else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in target.fields
         ]))
     batch = parts[0]
@@ -189,6 +190,7 @@ def load_new_files(
 
 def _grown_schema(wh: Warehouse, table: str, groups, types: Mapping[str, DataType]) -> StructType:
     fields = list(wh.read(table).schema.fields) if wh.exists(table) else []
+    known = {name.lower(): dtype for name, dtype in types.items()}
     seen = {f.name.lower() for f in fields}
     if "source_file" not in seen:
         fields.insert(0, StructField("source_file", StringType(), True))
@@ -196,16 +198,17 @@ def _grown_schema(wh: Warehouse, table: str, groups, types: Mapping[str, DataTyp
     for cols, _ in groups:
         for c in cols:
             if c.lower() not in seen:
-                fields.append(StructField(c, types.get(c, StringType()), True))
+                fields.append(StructField(c, known.get(c.lower(), StringType()), True))
                 seen.add(c.lower())
     return StructType(fields)
 
 
 def _check_fit(df: DataFrame, cols: Sequence[str], target: StructType) -> None:
+    present = {c.lower() for c in cols}
     checks = [
         F.count_if(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()).alias(f.name)
         for f in target.fields
-        if f.name in cols and not isinstance(f.dataType, StringType)
+        if f.name.lower() in present and not isinstance(f.dataType, StringType)
     ]
     if not checks:
         return
