@@ -65,10 +65,9 @@ def test_latest_by_key_does_not_depend_on_batching(spark, rows, parts):
     assert _apply_in_batches(spark, rows, batches + batches[:1]) == once
 
 
-def test_enrich_salts_hot_keys_without_changing_the_result(spark):
+def test_enrich_with_a_hot_key(spark):
     employees = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "employee_id int, name string")
     rows = [(1, f"t{i}") for i in range(40)] + [(1, "t0"), (2, "x"), (None, "none")]
     training = spark.createDataFrame(rows, "employee_id int, course string")
-    plain = sorted((r.employee_id, r.course) for r in enrich(employees, training, "employee_id", ["course"]).collect())
-    salted = sorted((r.employee_id, r.course) for r in enrich(employees, training, "employee_id", ["course"], hot_rows=5, buckets=4).collect())
-    assert salted == plain and len(plain) == 43
+    got = [(r.employee_id, r.course) for r in enrich(employees, training, "employee_id", ["course"]).collect()]
+    assert sorted(got, key=str) == sorted([r for r in rows if r[0]] + [(3, None)], key=str)

@@ -57,3 +57,8 @@ def test_connected_components_match_union_find(spark):
     for i in items:
         same = {j for j in items if find(("i", j)) == find(("i", i))}
         assert labels[i] == min(same)
+
+
+def test_a_chain_of_a_thousand_links_is_one_group(spark):
+    pairs = spark.range(1000).selectExpr("id AS item", "explode(array(id, id + 1)) AS key")
+    assert {r.label for r in connected_components(pairs).collect()} == {0}

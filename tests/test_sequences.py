@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tierflow.operators.sequences import previous_in_order, running_count
+from tierflow.operators.sequences import previous_in_order
 
 
 def rows_with_a_hot_key(n=600, seed=4):
@@ -23,19 +23,7 @@ def test_previous_in_order_matches_a_walk(spark):
     for k, seq, v, _ in sorted(rows, key=lambda r: r[1]):
         expected[seq] = last.get(k)
         last[k] = v
-    for hot_rows in (50, 10_000):  # the hot key cut into pieces, then every key in one window
-        got = {r.seq: r.previous_v for r in previous_in_order(df, "k", [F.col("seq").asc()], ["v"], ranges=8, hot_rows=hot_rows).collect()}
-        assert got == expected
-
-
-def test_running_count_matches_a_walk(spark):
-    rows = rows_with_a_hot_key()
-    df = spark.createDataFrame(rows, "k int, seq int, v string, f boolean")
-    seen = {}
-    expected = {}
-    for k, seq, _, f in sorted(rows, key=lambda r: -r[1]):
-        seen[k] = seen.get(k, 0) + int(f)
-        expected[seq] = seen[k]
-    for hot_rows in (50, 10_000):
-        got = {r.seq: r.n for r in running_count(df, "k", [F.col("seq").desc()], "f", "n", ranges=8, hot_rows=hot_rows).collect()}
+    for rows_in_piece in (1, 7, 10_000):
+        piece = F.floor(F.col("seq") / rows_in_piece)
+        got = {r.seq: r.previous_v for r in previous_in_order(df, "k", [F.col("seq").asc()], ["v"], piece).collect()}
         assert got == expected

@@ -1,7 +1,7 @@
 import uuid
 
 from tests.oracle import compare
-from tierflow.plans.warehouse import LOADS, tiered_load
+from tierflow.plans.warehouse import LOADS, kpi_fact_dedup_load, tiered_load
 from tierflow.sources.files import read_table
 from tierflow.sources.jdbc import CatalogTarget, JdbcTarget
 from tierflow.sources.tables import Warehouse
@@ -47,3 +47,11 @@ def test_declared_table_is_created_once(spark):
     wh.create_empty("declared", schema, "silver", "a declared table")
     assert [tuple(r) for r in wh.read("declared").collect()] == [(1, "a")]
     assert [(f.name, f.dataType) for f in wh.read("declared").schema] == [("k", IntegerType()), ("v", StringType())]
+
+
+def test_kpi_facts_keep_one_row_per_source_id(spark, tmp_path):
+    rows = [("a", 1, 2, "3.9"), ("a", 1, 2, "3.9"), ("A", 1, 2, "3.9"), ("b", 9, 9, "n/a")]
+    df = spark.createDataFrame(rows, "source_integration_id string, fk_kpi_id long, fk_kpi_date_id long, kpi_value string")
+    df.selectExpr("*", "'2024-01-02' AS dw_created_date", "CAST(NULL AS STRING) AS dw_modified_date").write.parquet(f"{tmp_path}/kpi_fact.parquet")
+    got = sorted((r.source_integration_id, r.fk_kpi_id, r.kpi_value) for r in kpi_fact_dedup_load(spark, str(tmp_path)).collect())
+    assert got == [("A", 1, 3), ("a", 1, 3), ("b", 9, None)]

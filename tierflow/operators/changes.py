@@ -8,8 +8,7 @@ All are plain DataFrame compositions, so Catalyst plans the shuffles:
   task in the exchange, not a third of the data.
 * `insert_new` is a left-anti join on the key against the target's distinct keys.
 * `enrich` is a left join written as an inner join plus an anti join against
-  the right side's distinct keys. Right rows of hot keys are salted into
-  buckets, with the key's single left row repeated per bucket.
+  the right side's distinct keys, so that a hot key on the right can be split.
 """
 
 from __future__ import annotations
@@ -19,8 +18,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.operators.skew import HOT_KEY, HOT_ROWS, hot_keys, split_hot
-
 _RANK = "__tierflow_rank"
 
 
@@ -75,33 +72,15 @@ def update_where(df: DataFrame, predicate: Column, assignments: Mapping[str, Col
     return df.withColumns(updates)
 
 
-def enrich(left: DataFrame, right: DataFrame, key: str, columns: Sequence[str], hot_rows: int = HOT_ROWS,
-           buckets: int | None = None) -> DataFrame:
+def enrich(left: DataFrame, right: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Left join `left` to `right` on `key`, adding `columns` from `right`.
 
     Every left row appears once per matching right row, or once with NULL
-    added columns when nothing matches. `left` should hold one row per key.
-    Right rows of a hot key (more than `hot_rows` rows) are salted into
-    `buckets` buckets and the key's left row is repeated once per bucket, so
-    no task receives all rows of one key.
+    added columns when nothing matches. The matches are a plain inner join, in which
+    adaptive execution can split the partitions of a hot key.
     """
     r = right.select(F.col(key).alias("__key"), *columns).where(F.col("__key").isNotNull())
-    hot = hot_keys(r, "__key", hot_rows)
-    if hot is None:
-        matched = left.join(r, left[key] == r["__key"], "inner").drop("__key")
-    else:
-        n = buckets or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        cool, heavy = split_hot(r, "__key", hot)
-        plain = left.join(cool, left[key] == cool["__key"], "inner").drop("__key")
-        # A row's bucket comes from its values, so a retried task puts it in the same bucket.
-        salted = heavy.withColumn("__bucket", F.pmod(F.xxhash64(*heavy.columns), F.lit(n)))
-        fanned = left.join(hot, left[key] == hot[HOT_KEY], "left_semi").withColumn(
-            "__bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-        )
-        spread = fanned.join(
-            salted, (fanned[key] == salted["__key"]) & (fanned["__bucket"] == salted["__bucket"]), "inner"
-        ).drop("__key", "__bucket")
-        matched = plain.unionByName(spread)
+    matched = left.join(r, left[key] == r["__key"], "inner").drop("__key")
     keys_with_match = r.select("__key").distinct()
     unmatched = left.join(keys_with_match, left[key] == keys_with_match["__key"], "left_anti")
     rtypes = dict((f.name, f.dataType) for f in r.schema.fields)

@@ -56,13 +56,16 @@ def current_grants(log: DataFrame) -> DataFrame:
     return latest.where(F.col("action") == "GRANT").select(*GRANT_KEY, F.col("seq").alias("granted_seq"))
 
 
+SEQ_RANGE = 1_000_000  # log numbers that one task scans for a key
+
+
 def orphan_revokes(log: DataFrame) -> DataFrame:
     """Revokes and removals that undid nothing: no earlier event, or the latest earlier one undid it too."""
     lowered = _lowered(log)
     parts = []
     for actions, key, undo in ((GRANT_ACTIONS, GRANT_KEY, "REVOKE"), (MEMBER_ACTIONS, MEMBER_KEY, "REMOVE_MEMBER")):
         events = lowered.where(F.col("action").isin(actions)).withColumn("__key", F.struct(*key))
-        flagged = previous_in_order(events, "__key", [F.col("seq").asc()], ["action"], prefix="__prev_")
+        flagged = previous_in_order(events, "__key", [F.col("seq").asc()], ["action"], F.floor(F.col("seq") / SEQ_RANGE), prefix="__prev_")
         parts.append(
             flagged.where((F.col("action") == undo) & (F.col("__prev_action").isNull() | (F.col("__prev_action") == undo)))
             .select("seq", "action", "principal")

@@ -1,13 +1,9 @@
 """Ordered scans per key that stay parallel when one key holds most of the rows.
 
-A window `PARTITION BY key ORDER BY ...` sends every row of a key to one task:
-a key with a third of all rows is then sorted by a single task. A cheap
-pre-pass counts rows per key (a partial aggregate) and finds the hot keys,
-those with more than `hot_rows` rows. Every other key uses the plain window.
-The hot keys are range-partitioned on (key, order) instead: each is cut into
-several ordered pieces, the scan runs inside each piece, and the pieces are
-stitched together through a small table with one row per piece (a few rows
-per key, one per range it spans).
+A window over a whole key sends all its rows to one task. Here every key is cut
+into pieces by a column that leads its order, such as the arrival time or a range of
+numbers. The scan runs inside each piece, and only the first and last rows of
+the pieces meet in a second scan, which tells each piece what came before it.
 """
 
 from __future__ import annotations
@@ -17,84 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.operators.skew import HOT_ROWS, hot_keys, split_hot
-from tierflow.sources.tables import checkpointed
 
-_PIECE = "__piece"
-_POS = "__pos"
-_SIZE = "__size"
-
-
-def _pieces(df: DataFrame, key: str, order: Sequence[Column], ranges: int | None) -> DataFrame:
-    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut = df.repartitionByRange(n, F.col(key).asc_nulls_first(), *order).withColumn(_PIECE, F.spark_partition_id())
-    w = Window.partitionBy(key, _PIECE).orderBy(*order)
-    every = Window.partitionBy(key, _PIECE)
-    # Stored once, so every branch below sees the same pieces.
-    return checkpointed(cut.withColumn(_POS, F.row_number().over(w)).withColumn(_SIZE, F.count(F.lit(1)).over(every)))
-
-
-def previous_in_order(df: DataFrame, key: str, order: Sequence[Column], columns: Sequence[str],
-                      prefix: str = "previous_", ranges: int | None = None, hot_rows: int = HOT_ROWS) -> DataFrame:
+def previous_in_order(df: DataFrame, key: str, order: Sequence[Column], columns: Sequence[str], piece: Column,
+                      prefix: str = "previous_") -> DataFrame:
     """Add the values of `columns` from the previous row of the same key in `order`.
 
     The first row of a key gets NULLs. `order` must be a total order within a
-    key, and the same order on any run, for the result to be deterministic.
+    key for the result to be deterministic, and `piece` must never fall back along it.
     """
-    w = Window.partitionBy(key).orderBy(*order)
-    hot = hot_keys(df, key, hot_rows)
-    if hot is None:
-        return df.select("*", *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in columns])
-    cool, heavy = split_hot(df, key, hot)
-    plain = cool.select("*", *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in columns])
-    return plain.unionByName(_previous_in_pieces(heavy, key, order, columns, prefix, ranges))
-
-
-def _previous_in_pieces(df: DataFrame, key: str, order: Sequence[Column], columns: Sequence[str],
-                        prefix: str, ranges: int | None) -> DataFrame:
-    cut = _pieces(df, key, order, ranges)
-    w = Window.partitionBy(key, _PIECE).orderBy(*order)
-    inner = cut.select("*", *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in columns])
-    # Last row of every piece, and for each piece the last row of the piece before it.
-    last = cut.where(F.col(_POS) == F.col(_SIZE)).select(key, _PIECE, *columns)
-    by_piece = Window.partitionBy(key).orderBy(_PIECE)
-    carried = last.select(
-        F.col(key).alias("__k"), F.col(_PIECE).alias("__p"),
-        *[F.lag(c).over(by_piece).alias(f"__carry_{c}") for c in columns],
-    )
-    first_rows = inner.where(F.col(_POS) == 1)
-    other_rows = inner.where(F.col(_POS) > 1)
-    stitched = first_rows.join(
-        carried, (first_rows[key].eqNullSafe(carried["__k"])) & (first_rows[_PIECE] == carried["__p"]), "left"
-    ).withColumns({f"{prefix}{c}": F.col(f"__carry_{c}") for c in columns}).drop(
-        "__k", "__p", *[f"__carry_{c}" for c in columns]
-    )
-    return stitched.unionByName(other_rows).drop(_PIECE, _POS, _SIZE)
-
-
-def running_count(df: DataFrame, key: str, order: Sequence[Column], flag: str, name: str,
-                  ranges: int | None = None, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Add the number of rows with `flag` true up to and including each row, per key in `order`."""
-    upto = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hot = hot_keys(df, key, hot_rows)
-    if hot is None:
-        return df.withColumn(name, F.sum(F.col(flag).cast("long")).over(upto))
-    cool, heavy = split_hot(df, key, hot)
-    plain = cool.withColumn(name, F.sum(F.col(flag).cast("long")).over(upto))
-    return plain.unionByName(_running_count_in_pieces(heavy, key, order, flag, name, ranges))
-
-
-def _running_count_in_pieces(df: DataFrame, key: str, order: Sequence[Column], flag: str, name: str,
-                             ranges: int | None) -> DataFrame:
-    cut = _pieces(df, key, order, ranges)
-    w = Window.partitionBy(key, _PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inner = cut.withColumn("__local", F.sum(F.col(flag).cast("long")).over(w))
-    totals = cut.groupBy(F.col(key).alias("__k"), F.col(_PIECE).alias("__p")).agg(
-        F.sum(F.col(flag).cast("long")).alias("__t")
-    )
-    before = Window.partitionBy("__k").orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("__offset", F.coalesce(F.sum("__t").over(before), F.lit(0)))
-    joined = inner.join(offsets, (inner[key].eqNullSafe(offsets["__k"])) & (inner[_PIECE] == offsets["__p"]), "left")
-    return joined.withColumn(name, F.col("__offset") + F.col("__local")).drop(
-        "__k", "__p", "__t", "__offset", "__local", _PIECE, _POS, _SIZE
-    )
+    inside = Window.partitionBy(key, "__piece").orderBy(*order)
+    cut = df.withColumn("__piece", piece).select(
+        "*", *[F.lag(c).over(inside).alias(f"{prefix}{c}") for c in columns],
+        F.lag(F.lit(True), 1, False).over(inside).alias("__follows"), F.lead(F.lit(True), 1, False).over(inside).alias("__goes_on"))
+    across = Window.partitionBy(key).orderBy(*order)
+    edges = cut.where("NOT __follows OR NOT __goes_on").withColumns({f"{prefix}{c}": F.lag(c).over(across) for c in columns})
+    return cut.where("__follows").unionByName(edges.where("NOT __follows")).drop("__piece", "__follows", "__goes_on")

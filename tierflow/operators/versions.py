@@ -51,18 +51,18 @@ def attach_version(facts: DataFrame, fact_key: str, fact_date: str, versions: Da
                    start: str, end: str, cancelled: str, tie: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add to each fact row the columns of its key's version in effect on the fact's date.
 
-    The facts are joined to their key's versions (a dimension's short history)
-    and the matching version with the latest start, then the greatest `tie`
-    columns, wins. Facts without a key,
-    a date or a version in effect keep NULL columns; repeated facts stay repeated.
+    The version is found once for each distinct key and date, which the facts
+    then join. The matching version with the latest start, then the greatest `tie`
+    columns, wins. Facts without a key, a date or a version in effect keep NULL
+    columns; repeated facts stay repeated.
     """
-    rid = "__fact_row"
-    f = facts.withColumn(rid, F.monotonically_increasing_id())
+    asked = facts.select(F.col(fact_key).alias("__key"), F.col(fact_date).alias("__date")).dropna().distinct()
     v = versions.select(
         F.col(key).alias("__vkey"), F.col(start).alias("__vstart"), F.col(end).alias("__vend"),
-        F.col(cancelled).alias("__vcancel"), *tie, *columns,
-    ).where(F.col("__vkey").isNotNull() & F.col("__vstart").isNotNull() & F.col("__vend").isNotNull())
-    cond = (f[fact_key] == v["__vkey"]) & in_effect(v["__vstart"], v["__vend"], v["__vcancel"], f[fact_date])
-    joined = f.join(v, cond, "left")
-    best = latest_by_key(joined, [rid], [F.col("__vstart").desc_nulls_last(), *[F.col(t).desc_nulls_last() for t in tie]])
-    return best.drop(rid, "__vkey", "__vstart", "__vend", "__vcancel")
+        F.col(cancelled).alias("__vcancel"), *tie, *[c for c in columns if c not in tie],
+    ).where(F.col("__vstart").isNotNull() & F.col("__vend").isNotNull())
+    cond = (asked["__key"] == v["__vkey"]) & in_effect(v["__vstart"], v["__vend"], v["__vcancel"], asked["__date"])
+    best = latest_by_key(asked.join(v, cond), ["__key", "__date"], [F.col("__vstart").desc(), *[F.col(t).desc_nulls_last() for t in tie]])
+    found = best.drop("__vkey", "__vstart", "__vend", "__vcancel")
+    same = (facts[fact_key] == found["__key"]) & (facts[fact_date] == found["__date"])
+    return facts.join(found, same, "left").drop("__key", "__date")

@@ -25,7 +25,7 @@ from tierflow.functions.time import utc_date
 from tierflow.operators.changes import enrich
 from tierflow.operators.graphs import chain_tops
 from tierflow.operators.quality import rule_tally
-from tierflow.operators.sequences import previous_in_order, running_count
+from tierflow.operators.sequences import previous_in_order
 from tierflow.plans.hr import (
     EMPLOYEE_RULES,
     EMPLOYEE_SOURCE_COLUMNS,
@@ -226,7 +226,7 @@ def training_cost_by_fiscal_quarter(spark: SparkSession, tables_dir: str) -> Dat
     return fiscal_training_cost(training_lines(tr), dd)
 
 
-def approx_trainees(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_trainees(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Lines and an estimate of distinct trainees per program and arrival month (UTC)."""
     month = F.trunc(utc_date(F.col("processing_time")), "month")
     return (
@@ -314,7 +314,7 @@ def applied_order(source_columns: list[str]) -> list[Column]:
 
 def backdated_replacements(landed: DataFrame) -> DataFrame:
     lines = survey_lines(landed, keep_raw=True).where(F.col("employee_id").isNotNull())
-    prev = previous_in_order(lines, "employee_id", applied_order(SURVEY_SOURCE_COLUMNS), ["survey_date"])
+    prev = previous_in_order(lines, "employee_id", applied_order(SURVEY_SOURCE_COLUMNS), ["survey_date"], F.col("processing_time"))
     return prev.where(F.col("survey_date") < F.col("previous_survey_date")).select(
         "employee_id", "source_file", "processing_time", "survey_date", "previous_survey_date"
     )
@@ -379,24 +379,20 @@ def employee_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def versions_from_lines(landed: DataFrame) -> DataFrame:
     """Version rows per employee: a line opens a version when a tracked value changed.
 
-    The previous line and the version numbers come from range-partitioned
-    ordered scans, so an employee with a very long history is still spread
-    over many tasks; the end of a version is the start of the next one, found
-    by an equi-join on the version number.
+    Lines are compared within each arrival first, so an employee with very
+    many lines is spread over many tasks. Only lines that open a version are then
+    numbered, in one scan that also finds where each version ends.
     """
     lines = employee_lines(landed, keep_raw=True).where(F.col("employee_id").isNotNull())
     order = applied_order(EMPLOYEE_SOURCE_COLUMNS)
-    marked = previous_in_order(lines.withColumn("__t", F.struct(*TRACKED_COLUMNS)), "employee_id", order, ["__t"], prefix="__p")
+    marked = previous_in_order(lines.withColumn("__t", F.struct(*TRACKED_COLUMNS)), "employee_id", order, ["__t"],
+                               F.col("processing_time"), prefix="__p")
     starts = marked.where(F.col("__p__t").isNull() | ~F.col("__t").eqNullSafe(F.col("__p__t")))
-    numbered = running_count(starts.withColumn("__one", F.lit(True)), "employee_id", order, "__one", "version")
-    numbered = numbered.select("employee_id", F.col("version").cast("int").alias("version"),
-                               F.col("processing_time").alias("valid_from"), *TRACKED_COLUMNS)
-    following = numbered.select(F.col("employee_id").alias("__e"), (F.col("version") - 1).alias("__v"),
-                                F.col("valid_from").alias("valid_to"))
-    joined = numbered.join(following, (numbered["employee_id"] == following["__e"]) & (numbered["version"] == following["__v"]), "left")
-    return joined.select(
-        "employee_id", "version", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *TRACKED_COLUMNS
-    )
+    history = Window.partitionBy("employee_id").orderBy(*order)
+    return starts.select(
+        "employee_id", F.row_number().over(history).alias("version"), F.col("processing_time").alias("valid_from"),
+        F.lead("processing_time").over(history).alias("valid_to"), F.lead(F.lit(False), 1, True).over(history).alias("is_current"),
+        *TRACKED_COLUMNS)
 
 
 def full_name(first: str = "first_name", last: str = "last_name") -> Column:

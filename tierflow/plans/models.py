@@ -46,7 +46,7 @@ def employee_features(employees: DataFrame) -> DataFrame:
         "exit_date",
         *cats,
         F.coalesce(to_int("current_employee_rating").cast("double"), F.lit(3.0)).alias("rating"),
-        F.coalesce(F.datediff(as_of, F.col("start_date")) / 365.25, F.lit(0.0)).alias("tenure_years"),
+        F.coalesce(F.datediff(F.least(as_of, F.col("exit_date")), F.col("start_date")) / 365.25, F.lit(0.0)).alias("tenure_years"),
         F.coalesce(F.datediff(as_of, dob) / 365.25, F.lit(40.0)).alias("age_years"),
     ).withColumn("department", F.coalesce(F.col("department"), F.lit("?")))
 

@@ -78,10 +78,13 @@ class LoadSpec:
     extract: str
     types: Mapping[str, Converter]
     columns: tuple[str, ...] | None = None
+    key: str | None = None  # rows with equal keys are copies, of which one is kept
 
     def typed(self, df: DataFrame) -> DataFrame:
         if self.columns:
             df = df.select(*self.columns)
+        if self.key:
+            df = df.dropDuplicates([self.key])
         return conform_types(df, self.types)
 
 
@@ -137,6 +140,12 @@ def fact_kpi_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_extract(spark, tables_dir, "fact_kpi")
 
 
+def kpi_fact_dedup_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KPI facts through three tiers, keeping one row per source id, since rows with equal ids are copies."""
+    spec = LoadSpec("fact_kpi", "kpi_fact", KPI_FACT_TYPES, tuple(KPI_FACT_COLUMNS), key="source_integration_id")
+    return tiered_load(CatalogTarget(Warehouse.fresh(spark, "dw")), spec, read_table(spark, tables_dir, spec.extract))
+
+
 def fact_provider_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Provider performance facts through three tiers, decimal(22,2) measures."""
     return load_extract(spark, tables_dir, "fact_provider")
