@@ -135,8 +135,8 @@ def nearest(vectors: DataFrame, queries: str, k: int = 5) -> DataFrame:
     `vectors` has vec_id and vector, an array of whole numbers as doubles.
     Columns: query, rank (from 1), vec_id, score.
     """
-    by_id = "PARTITION BY vec_id ORDER BY vector"
-    rows = checkpointed(vectors.selectExpr("vec_id", "vector", f"CAST(row_number() OVER ({by_id}) AS BIGINT) AS copy"))
+    # Rows with one id are told apart by a number, which the checkpoint makes lasting.
+    rows = checkpointed(vectors.select("vec_id", "vector", F.monotonically_increasing_id().alias("copy")))
     asked = rows.where(queries).where("vec_id IS NOT NULL").selectExpr("vec_id AS query", "copy AS query_copy", "vector AS asked")
     shards = max(1, math.ceil(rows.count() / SHARD_ROWS))
     blocks = max(1, math.ceil(asked.count() / BLOCK_ROWS))
