@@ -5,10 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.landing import employee, training, write_csv
+from tierflow.operators.conform import identifier
 from tierflow.operators.quality import ExpectationFailed
-from tierflow.plans.hr import EMPLOYEE_SOURCE_COLUMNS, TRAINING_SOURCE_COLUMNS
+from tierflow.plans import hr
+from tierflow.plans.hr import EMPLOYEE_HEADERS, TRAINING_HEADERS
 from tierflow.plans.hr_checks import check_headers
-from tierflow.plans.hr_jobs import Landing, publish_employee_training, run_employee_ingest, run_training_ingest
+from tierflow.plans.hr_jobs import Landing, publish_employee_training, run_employee_ingest, run_training_ingest, run_typed_ingest
 from tierflow.sources.tables import Warehouse
 from tierflow.streaming.keyed import KeyedTable
 
@@ -22,14 +24,14 @@ def current(wh):
 
 def test_each_file_is_loaded_once_and_latest_arrival_wins(spark, workdir):
     landing = os.path.join(workdir, "landing")
-    write_csv(landing, "a.csv", EMPLOYEE_SOURCE_COLUMNS, [employee("1", "Ann"), employee(" 2 ", "Bo"), employee(None, "NoId")], T0)
+    write_csv(landing, "a.csv", EMPLOYEE_HEADERS, [employee("1", "Ann"), employee(" 2 ", "Bo"), employee(None, "NoId")], T0)
     wh = Warehouse.fresh(spark, "t")
     run_employee_ingest(wh, Landing(landing))
     assert current(wh) == [(1, "Ann", "a.csv"), (2, "Bo", "a.csv")]
     run_employee_ingest(wh, Landing(landing))
     assert wh.read("employee_bronze").count() == 3
     # File b arrives later but carries an older version of employee 1: arrival decides.
-    write_csv(landing, "b.csv", EMPLOYEE_SOURCE_COLUMNS, [employee("1", "Annie"), employee("1.0", "Anne")], T0 + dt.timedelta(days=1))
+    write_csv(landing, "b.csv", EMPLOYEE_HEADERS, [employee("1", "Annie"), employee("1.0", "Anne")], T0 + dt.timedelta(days=1))
     run_employee_ingest(wh, Landing(landing))
     assert wh.read("employee_bronze").count() == 5
     assert wh.read("employee_versions_gold").count() == 5
@@ -41,10 +43,10 @@ def test_each_file_is_loaded_once_and_latest_arrival_wins(spark, workdir):
 
 def test_failing_start_date_leaves_every_table_unchanged(spark, workdir):
     landing = os.path.join(workdir, "landing")
-    write_csv(landing, "a.csv", EMPLOYEE_SOURCE_COLUMNS, [employee("1")], T0)
+    write_csv(landing, "a.csv", EMPLOYEE_HEADERS, [employee("1")], T0)
     wh = Warehouse.fresh(spark, "t")
     run_employee_ingest(wh, Landing(landing))
-    write_csv(landing, "b.csv", EMPLOYEE_SOURCE_COLUMNS, [employee("2", start="01-Jan-18"), employee("3", start=None)], T0 + dt.timedelta(days=1))
+    write_csv(landing, "b.csv", EMPLOYEE_HEADERS, [employee("2", start="01-Jan-18"), employee("3", start=None)], T0 + dt.timedelta(days=1))
     with pytest.raises(ExpectationFailed) as err:
         run_employee_ingest(wh, Landing(landing))
     assert err.value.violations == {"valid_date": 2}
@@ -54,7 +56,7 @@ def test_failing_start_date_leaves_every_table_unchanged(spark, workdir):
 
 def test_reordered_header_fails_instead_of_swapping_values(spark, workdir):
     landing = os.path.join(workdir, "landing")
-    cols = EMPLOYEE_SOURCE_COLUMNS
+    cols = EMPLOYEE_HEADERS
     write_csv(landing, "a.csv", cols, [employee("1")], T0)
     swapped = cols[1:] + cols[:1]
     row = employee("2")
@@ -67,20 +69,58 @@ def test_reordered_header_fails_instead_of_swapping_values(spark, workdir):
 
 def test_header_guard_stops_at_first_drifted_file(spark, workdir):
     landing = os.path.join(workdir, "landing")
-    cols = EMPLOYEE_SOURCE_COLUMNS
+    cols = EMPLOYEE_HEADERS
     write_csv(landing, "a.csv", cols, [employee("1")], T0)
     write_csv(landing, "b.csv", [c.upper() for c in cols], [employee("2")], T0)
     write_csv(landing, "c.csv", cols[::-1], [employee("3")[::-1]], T0)
     write_csv(landing, "d.csv", cols, [employee("4")], T0)
     wh = Warehouse.fresh(spark, "t")
-    got = {r.source_file: r.status for r in check_headers(wh, Landing(landing), cols).collect()}
+    got = {r.source_file: r.status for r in check_headers(wh, Landing(landing)).collect()}
     assert got == {"a.csv": "loaded", "b.csv": "loaded", "c.csv": "rejected", "d.csv": "skipped"}
     assert sorted(r.employee_id for r in wh.read("employee_checked_silver").collect()) == [1, 2]
 
 
+def test_header_guard_rejects_a_first_file_that_drifted(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    write_csv(landing, "a.csv", EMPLOYEE_HEADERS[::-1], [employee("1")[::-1]], T0)
+    write_csv(landing, "b.csv", EMPLOYEE_HEADERS, [employee("2")], T0)
+    got = {r.source_file: r.status for r in check_headers(Warehouse.fresh(spark, "t"), Landing(landing)).collect()}
+    assert got == {"a.csv": "rejected", "b.csv": "skipped"}
+
+
+def test_headers_normalize_to_the_source_columns():
+    for headers, columns in ((EMPLOYEE_HEADERS, hr.EMPLOYEE_SOURCE_COLUMNS), (TRAINING_HEADERS, hr.TRAINING_SOURCE_COLUMNS),
+                             (hr.SURVEY_HEADERS, hr.SURVEY_SOURCE_COLUMNS)):
+        assert [identifier(h).lower() for h in headers] == columns
+
+
+def test_a_name_delivered_twice_keeps_both_arrivals(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    write_csv(os.path.join(landing, "monday"), "t.csv", TRAINING_HEADERS, [training("1")])
+    write_csv(os.path.join(landing, "friday"), "t.csv", TRAINING_HEADERS, [training("2")])
+    log = spark.createDataFrame([("monday", "t.csv", T0), ("friday", "t.csv", T0 + dt.timedelta(days=4))],
+                                "delivery string, source_file string, arrived_at timestamp")
+    wh = Warehouse.fresh(spark, "t")
+    run_training_ingest(wh, Landing(landing, log))
+    got = {r.employee_id: (r.source_file, r.processing_time) for r in wh.read("training_gold").collect()}
+    assert got[1][0] == got[2][0] == "t.csv" and got[2][1] - got[1][1] == dt.timedelta(days=4)
+
+
+def test_typed_ingest_keeps_the_first_types(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    write_csv(landing, "a.csv", ["Employee ID", "Score"], [["1", "4"], ["2", None]], T0)
+    wh = Warehouse.fresh(spark, "t")
+    run_typed_ingest(wh, Landing(landing), "scores")
+    write_csv(landing, "b.csv", ["Employee ID", "Score"], [["3", "5"], ["4", "good"]], T0)  # alone, Score would be text
+    got = run_typed_ingest(wh, Landing(landing), "scores")
+    assert dict(got.dtypes)["score"] == "int"
+    assert sorted((r.employee_id, r.score, r.unfit_line) for r in got.collect()) == [
+        (1, 4, None), (2, None, None), (3, 5, None), (4, None, "4,good")]
+
+
 def test_crash_after_writing_a_batch_is_replayed_without_doubles(spark, workdir, monkeypatch):
     landing = os.path.join(workdir, "landing")
-    write_csv(landing, "a.csv", EMPLOYEE_SOURCE_COLUMNS, [employee("1"), employee("2")], T0)
+    write_csv(landing, "a.csv", EMPLOYEE_HEADERS, [employee("1"), employee("2")], T0)
     wh = Warehouse.fresh(spark, "t")
     original = KeyedTable._publish
     calls = {"n": 0}
@@ -103,8 +143,8 @@ def test_crash_after_writing_a_batch_is_replayed_without_doubles(spark, workdir,
 def test_gold_joins_current_employees_to_training(spark, workdir):
     emp = os.path.join(workdir, "emp")
     tr = os.path.join(workdir, "tr")
-    write_csv(emp, "e.csv", EMPLOYEE_SOURCE_COLUMNS, [employee("1"), employee("2"), employee("3")], T0)
-    write_csv(tr, "t.csv", TRAINING_SOURCE_COLUMNS,
+    write_csv(emp, "e.csv", EMPLOYEE_HEADERS, [employee("1"), employee("2"), employee("3")], T0)
+    write_csv(tr, "t.csv", TRAINING_HEADERS,
               [training("2"), training("3", program="A"), training("3", program="B"), training("9"), training(None),
                training("2", cost="$400", date="2022-03-07")], T0)
     wh = Warehouse.fresh(spark, "t")
@@ -139,13 +179,13 @@ def test_concurrent_refresh_keeps_gold_when_the_start_date_rule_fails(spark, wor
 
     emp = os.path.join(workdir, "emp")
     tr = os.path.join(workdir, "tr")
-    write_csv(emp, "e1.csv", EMPLOYEE_SOURCE_COLUMNS, [employee("1"), employee("2")], T0)
-    write_csv(tr, "t1.csv", TRAINING_SOURCE_COLUMNS, [training("1"), training("2")], T0)
+    write_csv(emp, "e1.csv", EMPLOYEE_HEADERS, [employee("1"), employee("2")], T0)
+    write_csv(tr, "t1.csv", TRAINING_HEADERS, [training("1"), training("2")], T0)
     wh = Warehouse.fresh(spark, "t")
     before = sorted(tuple(r) for r in refresh_employee_gold(wh, Landing(emp), Landing(tr)).select("employee_id", "training_program_name").collect())
     assert before == [(1, "Safety"), (2, "Safety")]
-    write_csv(emp, "e2.csv", EMPLOYEE_SOURCE_COLUMNS, [employee("3", start="31-Dec-17")], T0 + dt.timedelta(days=1))
-    write_csv(tr, "t2.csv", TRAINING_SOURCE_COLUMNS, [training("3")], T0 + dt.timedelta(days=1))
+    write_csv(emp, "e2.csv", EMPLOYEE_HEADERS, [employee("3", start="31-Dec-17")], T0 + dt.timedelta(days=1))
+    write_csv(tr, "t2.csv", TRAINING_HEADERS, [training("3")], T0 + dt.timedelta(days=1))
     with pytest.raises(ExpectationFailed):
         refresh_employee_gold(wh, Landing(emp), Landing(tr))
     after = sorted(tuple(r) for r in wh.read("employee_gold").select("employee_id", "training_program_name").collect())

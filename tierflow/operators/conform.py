@@ -22,8 +22,12 @@ def project(df: DataFrame, spec: Sequence[tuple[str, str | Column]]) -> DataFram
 
 
 def identifier(header: str) -> str:
-    """A header as an identifier: runs of non-alphanumerics become '_', ends trimmed."""
-    return re.sub(r"[^0-9A-Za-z]+", "_", header).strip("_")
+    """A header as an identifier: runs of non-alphanumerics become '_', ends trimmed.
+
+    Words written together are parted too: 'ADEmail' becomes 'AD_Email'.
+    """
+    parted = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])", "_", header)
+    return re.sub(r"[^0-9A-Za-z]+", "_", parted).strip("_")
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:

@@ -24,6 +24,20 @@ from tierflow.operators.changes import latest_by_key, text_desc
 from tierflow.operators.quality import DROP, FAIL, Expectation
 from tierflow.sources.files import read_table
 
+# The headers of the three kinds of files, in file order. Normalized, they are the source columns below.
+EMPLOYEE_HEADERS = [
+    "EmpID", "FirstName", "LastName", "StartDate", "ExitDate", "Title", "Supervisor", "ADEmail",
+    "BusinessUnit", "EmployeeStatus", "EmployeeType", "PayZone", "EmployeeClassificationType",
+    "TerminationType", "TerminationDescription", "DepartmentType", "Division", "DOB", "State",
+    "JobFunctionDescription", "GenderCode", "LocationCode", "RaceDesc", "MaritalDesc",
+    "PerformanceScore", "CurrentEmployeeRating",
+]
+TRAINING_HEADERS = [
+    "Employee ID", "Training Date", "Training Program Name", "Training Type", "Training Outcome",
+    "Location", "Trainer", "Training Duration(Days)", "Training Cost",
+]
+SURVEY_HEADERS = ["Employee ID", "Survey Date", "Engagement Score", "Satisfaction Score", "Work-Life Balance Score"]
+
 # The 26 source columns of an employee file, in file order.
 EMPLOYEE_SOURCE_COLUMNS = [
     "emp_id", "first_name", "last_name", "start_date", "exit_date", "title", "supervisor",
@@ -44,8 +58,6 @@ SURVEY_SOURCE_COLUMNS = [
     "employee_id", "survey_date", "engagement_score", "satisfaction_score", "work_life_balance_score",
 ]
 
-LINEAGE_COLUMNS = ["source_file", "arrived_at"]
-
 # Start dates must be after this day (the rule is strict).
 MIN_START_DATE = "2018-01-01"
 
@@ -53,8 +65,6 @@ VALID_DATE = Expectation("valid_date", f"start_date > DATE'{MIN_START_DATE}'", F
 VALID_EMPLOYEE_ID = Expectation("valid_employee_id", "employee_id IS NOT NULL", DROP)
 EMPLOYEE_RULES = [VALID_DATE, VALID_EMPLOYEE_ID]
 
-EMPLOYEE_PASSTHROUGH = [c for c in EMPLOYEE_SOURCE_COLUMNS if c not in ("emp_id", "start_date", "exit_date")]
-
 RAW_ID = "__raw_id"
 
 

@@ -2,9 +2,11 @@
 
 A *landing* folder receives CSV files with a header. Reading it yields one row
 per data line with the file's base name (`source_file`) and its arrival time
-(`arrived_at`). Arrival comes from an optional arrival log, a table of
-(`source_file`, `arrived_at`) kept by whatever delivers the files, or else from
-the file's modification time.
+(`arrived_at`), under the normalized names of its headers. Files may lie in
+subfolders, one per delivery, so that a name can arrive more than once. Arrival
+comes from an optional arrival log, a table of (`delivery`, `source_file`,
+`arrived_at`) kept by whatever delivers the files (`delivery` is the subfolder's
+name), or else from the file's modification time.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tierflow.operators.conform import normalize_headers
 from tierflow.sources.tables import checkpointed
 
 
@@ -38,39 +41,48 @@ CSV_OPTIONS = {
     "escape": '"',
     "enforceSchema": "false",
     "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "unfit_line",
 }
+# In a typed read, the whole line where a value does not fit its column's type.
+UNFIT_LINE = StructField("unfit_line", StringType(), True)
+
+
+def _decoded(path: Column) -> Column:
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def file_name(path: Column) -> Column:
     """Base name of a file URI, percent-decoding included; a plus sign stands for itself."""
-    return F.regexp_extract(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), r"([^/]*)$", 1)
+    return F.regexp_extract(_decoded(path), r"([^/]*)$", 1)
 
 
-def with_file_lineage(df: DataFrame, columns: Sequence[str], arrivals: DataFrame | None = None) -> DataFrame:
-    """Add `source_file` and `arrived_at` in front of `columns`.
+def with_file_lineage(df: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
+    """`df` under normalized column names, with `source_file` and `arrived_at` in front.
 
     `df` must expose the hidden `_metadata` column of a file source.
     """
-    lined = df.select(
-        file_name(F.col("_metadata.file_path")).alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("__mtime"),
-        *columns,
-    )
+    path = F.col("_metadata.file_path")
+    lined = normalize_headers(df.select(
+        file_name(path).alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.regexp_extract(_decoded(path), r"([^/]*)/[^/]*$", 1).alias("delivery"),
+        *[F.col(f"`{c}`") for c in df.columns],
+    ))
+    columns = [c for c in lined.columns if c not in ("source_file", "arrived_at", "delivery")]
     if arrivals is None:
-        return lined.select("source_file", F.col("__mtime").alias("arrived_at"), *columns)
-    # One arrival per file name: a folder holds one file under a name, the
-    # latest delivered. Reduced and stored once, so a stream's micro-batches
-    # join a small stored table instead of reducing the log again each time.
+        return lined.drop("delivery")
+    # Reduced and stored once, so a stream's micro-batches join a small stored
+    # table instead of reducing the log again each time.
     log = checkpointed(
-        arrivals.groupBy(F.col("source_file").alias("__log_file")).agg(F.max("arrived_at").alias("__log_arrived"))
+        arrivals.groupBy(F.col("delivery").alias("__delivery"), F.col("source_file").alias("__file")).agg(F.max("arrived_at").alias("__arrived"))
     )
-    joined = lined.join(log, lined["source_file"] == log["__log_file"], "left")
-    return joined.select("source_file", F.coalesce("__log_arrived", "__mtime").alias("arrived_at"), *columns)
+    joined = lined.join(log, (F.col("delivery") == F.col("__delivery")) & (F.col("source_file") == F.col("__file")), "left")
+    return joined.select("source_file", F.coalesce("__arrived", "arrived_at").alias("arrived_at"), *columns)
 
 
 def read_csv_inferred(spark: SparkSession, path: str | Sequence[str], samplingRatio: float = 1.0) -> DataFrame:
     """CSV files with a header, column types inferred from the values (one extra pass)."""
-    return spark.read.csv(path, header=True, inferSchema=True, samplingRatio=samplingRatio, multiLine=True, escape='"')
+    return spark.read.csv(path, header=True, inferSchema=True, samplingRatio=samplingRatio, multiLine=True, escape='"', recursiveFileLookup=True)
 
 
 def inferred_schema(spark: SparkSession, path: str, samplingRatio: float = 1.0) -> StructType:
@@ -85,50 +97,49 @@ def inferred_schema(spark: SparkSession, path: str, samplingRatio: float = 1.0)
 def read_landed_csv(
     spark: SparkSession,
     path: str | Sequence[str],
-    columns: Sequence[str],
+    headers: Sequence[str],
     arrivals: DataFrame | None = None,
-    schema: StructType | None = None,
 ) -> DataFrame:
-    """Batch read of every CSV file under `path` as landed lines."""
-    reader = spark.read.options(**CSV_OPTIONS).schema(schema or text_schema(columns))
-    return with_file_lineage(reader.csv(list(path) if not isinstance(path, str) else path), columns, arrivals)
+    """Batch read of every CSV file under `path` as landed lines of text."""
+    reader = spark.read.options(**CSV_OPTIONS, recursiveFileLookup="true").schema(text_schema(headers))
+    return with_file_lineage(reader.csv(list(path) if not isinstance(path, str) else path), arrivals)
 
 
 def stream_landed_csv(
     spark: SparkSession,
     path: str,
-    columns: Sequence[str],
+    headers: Sequence[str],
     arrivals: DataFrame | None = None,
     max_files_per_trigger: int | None = None,
     schema: StructType | None = None,
 ) -> DataFrame:
     """Streaming read of CSV files as they land under `path`, as landed lines.
 
+    Every value is text unless `schema` gives types for the headers.
     Each file is read once per checkpoint. `maxFileAge` is opened wide so files
     delivered late, with old modification times, are still picked up.
     """
-    reader = spark.readStream.options(**CSV_OPTIONS).option("maxFileAge", "36500d").schema(schema or text_schema(columns))
+    options = CSV_OPTIONS | {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    reader = spark.readStream.options(**options).schema(schema or text_schema(headers))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return with_file_lineage(reader.csv(path), columns, arrivals)
+    return with_file_lineage(reader.csv(path), arrivals)
 
 
-def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[tuple[str, int]]:
-    """(path, modification millis) of the files directly under `path`, by name.
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """The files under `path`, subfolders included, by name and then by folder.
 
     A listing of file metadata only, through the cluster's file system.
     """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
     out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isFile() and not name.startswith((".", "_")) and name.endswith(suffix):
-            out.append((st.getPath().toString(), st.getModificationTime()))
-    return sorted(out)
+    while found.hasNext():
+        file = found.next().getPath()
+        if not file.getName().startswith((".", "_")):
+            out.append((file.getName(), file.toString()))
+    return [path for _, path in sorted(out)]
 
 
 def read_first_line(spark: SparkSession, path: str) -> str:

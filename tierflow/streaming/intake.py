@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.time import utc_date
-from tierflow.plans.hr import TRAINING_SOURCE_COLUMNS, training_lines
+from tierflow.plans.hr import TRAINING_HEADERS, training_lines
 from tierflow.sources.files import stream_landed_csv
 from tierflow.sources.tables import Warehouse
 from tierflow.streaming.keyed import KeyedTable
@@ -39,7 +39,7 @@ def daily_intake(lines: DataFrame) -> DataFrame:
 
 def run_training_intake(wh: Warehouse, landing) -> None:
     """Fold newly landed training files into the daily intake table."""
-    stream = stream_landed_csv(wh.spark, landing.path, TRAINING_SOURCE_COLUMNS, landing.arrivals, landing.max_files_per_trigger)
+    stream = stream_landed_csv(wh.spark, landing.path, TRAINING_HEADERS, landing.arrivals, landing.max_files_per_trigger)
     counts = daily_intake(training_lines(stream))
 
     # Each batch emits the groups it changed with their new totals; the later batch wins.
