@@ -3,7 +3,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tierflow.operators import governance as G
-from tierflow.plans.access import publish_governed_views
+from tierflow.plans.access import VEHICLE_COLUMNS, publish_governed_views
+from tierflow.sources.tables import Warehouse
 
 # Principals, groups and objects in these tests are made up for the test.
 LOG_SCHEMA = "seq long, event_time timestamp, action string, principal string, privilege string, object_type string, object_name string, group_name string"
@@ -52,25 +53,28 @@ def test_memberships_and_orphan_revokes(spark):
     assert sorted(r.seq for r in G.orphan_revokes(events).collect()) == [1, 6, 7]
 
 
-def test_restrict_rows_by_year(spark):
+def test_restrict_rows_by_year(spark, workdir):
     df = spark.createDataFrame([("2017",), (" 2018",), (None,), ("2016.0",), ("n/a",)], "year string")
-    member_view = [r.year for r in G.restrict_rows(df, True, G.year_before("year", 2018)).collect()]
-    assert member_view == ["2017", "2016.0"]
-    assert G.restrict_rows(df, False, G.year_before("year", 2018)).count() == 5
+    path = f"{workdir}/vehicles"
+    df.select(*[F.col("year") if c == "year" else F.lit("x").alias(c) for c in VEHICLE_COLUMNS]).write.parquet(path)
+    views = publish_governed_views(Warehouse.fresh(spark, "g"), path, log(spark, [member("m@x", "account users")]))
+    member_view = sorted(r.year for r in G.read_as(spark, views["restrict"], "M@x").collect())
+    assert member_view == ["2016.0", "2017"]
+    assert G.read_as(spark, views["restrict"], "other@x").count() == 5
 
 
-def test_stored_views_depend_on_the_session_user(spark):
-    from tierflow.sources.tables import Warehouse
-
+def test_stored_views_depend_on_the_session_user(spark, workdir):
     me = spark.sql("SELECT current_user()").first()[0]
     vehicles = spark.createDataFrame(
         [("Nordé", "Historical", "EV sales", "Cars", "BEV", "2017", "Vehicles", "10"),
          ("South", "Historical", "EV sales", "Cars", "BEV", "2019", "Vehicles", "20")],
         "region string, category string, parameter string, mode string, powertrain string, year string, unit string, value string",
     )
-    outsider = publish_governed_views(Warehouse.fresh(spark, "g"), vehicles, log(spark, [member("someone@x", "account users")]))
+    path = f"{workdir}/vehicles"
+    vehicles.write.parquet(path)
+    outsider = publish_governed_views(Warehouse.fresh(spark, "g"), path, log(spark, [member("someone@x", "account users")]))
     assert spark.table(outsider["redact"]).where(F.col("region") == "REDACTED").count() == 0
-    views = publish_governed_views(Warehouse.fresh(spark, "g"), vehicles, log(spark, [member(me, "account users")]))
+    views = publish_governed_views(Warehouse.fresh(spark, "g"), path, log(spark, [member(me, "account users")]))
     assert {r.region for r in spark.table(views["redact"]).collect()} == {"REDACTED"}
     assert [r.year for r in spark.table(views["restrict"]).collect()] == ["2017"]
     assert sorted(r.region for r in spark.table(views["mask"]).collect()) == ["Xxxxx", "Xxxxx"]

@@ -6,20 +6,19 @@ or per membership, which makes every question here a keyed "latest row"
 or a join, with no replay loop. Principals compare in lower case.
 
 The policies shape what a reader sees: group members are the restricted
-readers. They are column expressions, so the same rule serves a DataFrame
-call (with an explicit reader) and a stored view (with the session user).
+readers. A policy is stored once, as a table function of the reader, and a
+view calls it for the session user.
 They shape data; they do not stop anyone from reading the base files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.functions.cleaning import to_int
-from tierflow.functions.masking import mask_characters
 from tierflow.operators.changes import latest_by_key
 from tierflow.operators.sequences import previous_in_order
 
@@ -130,39 +129,42 @@ def access_summary(grants: DataFrame) -> DataFrame:
 # Reader-dependent policies
 
 
-def is_member(memberships: DataFrame, reader: str, group: str) -> bool:
-    """Whether `reader` is currently in `group`, looked up as one aggregate."""
-    n = memberships.where((F.col("principal") == reader.lower()) & (F.col("group_name") == group)).count()
-    return n > 0
-
-
-def redact_columns(df: DataFrame, restricted: Column | bool, columns: Sequence[str], text: str = "REDACTED") -> DataFrame:
-    """Show `text` in `columns` to restricted readers, NULLs included."""
-    r = restricted if isinstance(restricted, Column) else F.lit(restricted)
-    return df.withColumns({c: F.when(r, F.lit(text)).otherwise(F.col(c)) for c in columns})
-
-
-def restrict_rows(df: DataFrame, restricted: Column | bool, allowed: Column) -> DataFrame:
-    """Restricted readers see only rows where `allowed` is true; others see every row."""
-    r = restricted if isinstance(restricted, Column) else F.lit(restricted)
-    return df.where(F.when(r, F.coalesce(allowed, F.lit(False))).otherwise(F.lit(True)))
-
-
-def mask_columns(df: DataFrame, restricted: Column | bool, columns: Sequence[str]) -> DataFrame:
-    """Restricted readers see `columns` with letters and digits masked."""
-    r = restricted if isinstance(restricted, Column) else F.lit(restricted)
-    return df.withColumns({c: F.when(r, mask_characters(F.col(c))).otherwise(F.col(c)) for c in columns})
-
-
-def year_before(column: str, year: int) -> Column:
-    """True when a year written as text ('2017', ' 2017', '2017.0') is before `year`."""
-    return to_int(column) < year
-
-
 def register_membership_function(spark: SparkSession, name: str, memberships_table: str) -> str:
-    """Store `name(group STRING) RETURNS BOOLEAN`: is the session user in the group now?"""
+    """Store `name(who STRING, g STRING) RETURNS BOOLEAN`: is `who` in the group now?"""
     spark.sql(
-        f"CREATE OR REPLACE FUNCTION {name}(g STRING) RETURNS BOOLEAN RETURN "
-        f"EXISTS (SELECT 1 FROM {memberships_table} m WHERE m.principal = lower(current_user()) AND m.group_name = g)"
+        f"CREATE OR REPLACE FUNCTION {name}(who STRING, g STRING) RETURNS BOOLEAN RETURN "
+        f"EXISTS (SELECT 1 FROM {memberships_table} m WHERE m.principal = lower(who) AND m.group_name = g)"
     )
     return name
+
+
+def publish_reader_view(spark: SparkSession, database: str, name: str, columns: str, query: str) -> str:
+    """Store `query`, which may use `reader`, as a view that shows what the session user may see.
+
+    The rule itself is the table function `<name>_for(reader)`; the view calls it
+    for the session user. Returns the view's name.
+    """
+    with _current_database(spark, database):
+        spark.sql(f"CREATE OR REPLACE FUNCTION {name}_for(reader STRING) RETURNS TABLE ({columns}) RETURN {query}")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {name}_for(current_user())")
+    return f"{database}.{name}"
+
+
+def read_as(spark: SparkSession, view: str, reader: str | None = None) -> DataFrame:
+    """A reader-dependent view as `reader` would see it; by default, as the session user does."""
+    if reader is None:
+        return spark.table(view)
+    database, name = view.split(".")
+    with _current_database(spark, database):
+        return spark.sql(f"SELECT * FROM {name}_for(:reader)", args={"reader": reader})
+
+
+@contextmanager
+def _current_database(spark: SparkSession, database: str) -> Iterator[None]:
+    """Table functions are called without a database, so theirs has to be the current one."""
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        yield
+    finally:
+        spark.catalog.setCurrentDatabase(before)
