@@ -38,8 +38,6 @@ CUTOFF = 25.0  # squared distance; a normal sample goes beyond it once in 20,000
 STATISTICS = {"word_length": 0.05, "symbols": 0.04, "repeated_lines": 0.1, "repeated_words": 0.2}
 GROUP = ("lang", "source")
 
-_POSITION_BITS = 24
-
 
 def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
     """`df` without its text, with the counts that the rules use.
@@ -55,16 +53,17 @@ def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
         *rest, words(F.col(text)).alias("_w"), lines.alias("_lines"),
         F.length(F.regexp_replace(body, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
         (F.length(body) - F.length(F.regexp_replace(body, r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"))
-    low = (1 << _POSITION_BITS) - 1
-    # Hash and position of every window share one number, so that sorting numbers brings equal windows together.
+    # Hash and position of every window share one number, so that sorting numbers brings equal windows
+    # together. The position takes as many low bits as the text's number of words needs.
+    cut = cut.withColumn("_low", F.expr("shiftleft(1L, length(bin(size(_w)))) - 1"))
     hashed = ", ".join(f"get(_w, i + {i})" for i in range(WINDOW))
     packed = cut.select(
-        *rest, "word_chars", "n_symbols", F.size("_w").cast("long").alias("n_words"),
+        *rest, "word_chars", "n_symbols", "_low", F.size("_w").cast("long").alias("n_words"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.expr(f"""CASE WHEN size(_w) > {WINDOW} THEN sort_array(transform(sequence(0, size(_w) - {WINDOW}),
-                   i -> (xxhash64({hashed}) & ~{low}L) | i)) ELSE cast(array() AS array<bigint>) END""").alias("_s"))
-    twice = packed.withColumn("_p", F.expr(f"""sort_array(transform(filter(_s, (x, k) ->
-        (x ^ coalesce(get(_s, k + 1), ~x)) BETWEEN 0 AND {low} OR (x ^ coalesce(get(_s, k - 1), ~x)) BETWEEN 0 AND {low}), x -> x & {low}L))"""))
+                   i -> (xxhash64({hashed}) & ~_low) | i)) ELSE cast(array() AS array<bigint>) END""").alias("_s"))
+    twice = packed.withColumn("_p", F.expr("""sort_array(transform(filter(_s, (x, k) ->
+        (x ^ coalesce(get(_s, k + 1), ~x)) BETWEEN 0 AND _low OR (x ^ coalesce(get(_s, k - 1), ~x)) BETWEEN 0 AND _low), x -> x & _low))"""))
     covered = F.expr(f"aggregate(transform(_p, (p, k) -> least({WINDOW}L, coalesce(get(_p, k + 1) - p, {WINDOW}L))), 0L, (a, b) -> a + b)")
     return twice.select(*rest, "n_words", "word_chars", "n_symbols", "n_dup_lines", covered.alias("n_repeat_words"))
 
