@@ -82,16 +82,6 @@ def iso_date(c: Column | str) -> Column:
     return F.try_to_date(strip_blanks(c), ISO_DATE)
 
 
-def year_number(c: Column | str) -> Column:
-    """A year written as text such as '2017', ' 2017' or '2017.0' to int."""
-    return to_int(c)
-
-
-def same_text(c: Column | str) -> Column:
-    """Trimmed text with case folded, for comparing codes typed by hand."""
-    return F.lower(strip_blanks(c))
-
-
 def fails_to_convert(raw: Column | str, converted: Column) -> Column:
     """True when a non-NULL raw value converts to NULL."""
     return _col(raw).isNotNull() & converted.isNull()

@@ -201,12 +201,6 @@ def employee_training(employees: DataFrame, lines: DataFrame) -> DataFrame:
     return enrich(employees, lines.where(F.col("employee_id").isNotNull()), "employee_id", TRAINING_JOIN_COLUMNS)
 
 
-def employee_training_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current employees with their training events, straight from the extracts."""
-    emp, tr = _feeds(spark, tables_dir, "employee_feed", "training_feed")
-    return employee_training(current_employees(emp), training_lines(tr))
-
-
 def fiscal_training_cost(lines: DataFrame, dates: DataFrame) -> DataFrame:
     # The date dimension has a fixed size (one row per calendar day), so it is
     # broadcast to the training lines instead of shuffling them.
