@@ -70,6 +70,19 @@ def test_one_document_of_each_group_stays(docs, sample):
     assert near_dups.near_duplicates(sample("odd")).count() == sample("odd").count()
 
 
+def test_one_row_stays_of_copies_without_an_id_and_of_repeated_rows(docs):
+    def kept(rows):
+        return sorted(map(tuple, near_dups.without_near_duplicates(docs(rows)).select("doc_id", "text").collect()), key=str)
+
+    words = [f"w{i}" for i in range(100)]
+    text, near = " ".join(words), edited(words, {99})
+    assert kept([(0, text), (None, text)]) == [(0, text)]
+    assert kept([(None, text), (None, text), (None, near)]) in ([(None, text)], [(None, near)])
+    assert kept([(4, text), (4, text), (7, text)]) == [(4, text)]
+    assert kept([(4, text), (4, near)]) in ([(4, text)], [(4, near)])
+    assert kept([(4, None), (4, None), (None, " "), (None, " ")]) == [(4, None), (4, None), (None, " "), (None, " ")]
+
+
 def test_walk_reaches_every_connected_part():
     links = np.zeros((9, 9), bool)
     for a, b in [(0, 4), (4, 8), (8, 1), (2, 6), (3, 5)]:

@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierflow.llm import wordhash
@@ -187,11 +187,8 @@ def text_hash() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """Each document's set size and the smallest id among the documents it is linked with.
-
-    `docs` has doc_id and text. Columns: doc_id, text_hash, n_shingles, component_id, kept.
-    """
+def _placed(docs: DataFrame, shingle: int) -> DataFrame:
+    """Each row's doc_id, text_hash, n_shingles and linked group (`_part`, NULL without words)."""
     texts = docs.select("doc_id", text_hash().alias("text_hash"), "text")
     signed = checkpointed(texts.mapInArrow(_sign(shingle), "doc_id long, text_hash long, n_shingles long, set_id binary, bits binary, bands array<long>"))
     classes = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(
@@ -215,8 +212,16 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 
     full = found.select("group", "n_members", "set_id", "text").mapInArrow(contents, "group binary, n_members long, set_id binary, content binary")
     parts = checkpointed(linked_components(_linked(full, _compare_sets)))
-    placed = signed.select("doc_id", "text_hash", "n_shingles", "set_id").join(parts, F.col("set_id") == F.col("node"), "left").withColumn(
+    return signed.select("doc_id", "text_hash", "n_shingles", "set_id").join(parts, F.col("set_id") == F.col("node"), "left").withColumn(
         "_part", F.coalesce("label", "set_id"))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
+    """Each document's set size and the smallest id among the documents it is linked with.
+
+    `docs` has doc_id and text. Columns: doc_id, text_hash, n_shingles, component_id, kept.
+    """
+    placed = _placed(docs, shingle)
     least = placed.where("_part IS NOT NULL").groupBy("_part").agg(F.min("doc_id").alias("_least")).withColumnRenamed("_part", "_of")
     component = F.coalesce("_least", "doc_id")
     return placed.join(least, F.col("_part") == F.col("_of"), "left").select(
@@ -224,10 +229,23 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """The rows of `docs` (doc_id, text and others) with one document of each linked group, the one with the smallest id."""
-    gone = near_duplicates(docs, shingle).where("NOT kept").select(F.coalesce("doc_id", F.lit(0)).alias("_doc"), F.col("text_hash").alias("_hash")).distinct()
-    named = docs.withColumn("_text_hash", text_hash())
-    return named.join(gone, (F.coalesce("doc_id", F.lit(0)) == F.col("_doc")) & (F.col("_text_hash") == F.col("_hash")), "left_anti").select(*docs.columns)
+    """The rows of `docs` (doc_id, text and others) with exactly one row of each linked group.
+
+    The row with the smallest id stays; rows without an id come last, and equal ids go by
+    text hash. Of rows that share an id and a text, the first stays. Rows without words all stay.
+    """
+    key = ["_no_id", "_doc", "_hash"]
+    no_id, doc = F.col("doc_id").isNull().alias("_no_id"), F.coalesce("doc_id", F.lit(0)).alias("_doc")
+    linked = _placed(docs, shingle).where("_part IS NOT NULL").select("_part", F.struct(no_id, doc, F.col("text_hash").alias("_hash")).alias("_key"))
+    first = linked.groupBy("_part").agg(F.min("_key").alias("_first")).withColumnRenamed("_part", "_of")
+    gone = linked.join(first, F.col("_part") == F.col("_of")).where("_key != _first").select("_key.*").distinct()
+
+    # A row without words has its own number for a hash, so it equals no other row.
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).select(
+        "*", no_id, doc, F.when(has_words, text_hash()).otherwise(F.col("_row")).alias("_hash"))
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy("_row"))
+    return rows.withColumn("_copy", copy).where("_copy = 1").join(gone, key, "left_anti").select(*docs.columns)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
