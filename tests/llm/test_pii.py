@@ -49,8 +49,29 @@ def test_checksums_and_nearby_words():
     assert pii.find_spans("the part is X1234567") == []
 
 
+def test_checksums_choose_the_groups_of_an_account_or_card():
+    # Published example numbers, with words and numbers made up for the test around them.
+    ibans = ["ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947", "GB82 WEST 1234 5698 7654 32", "BE68 5390 0754 7034", "ES9121000418450200051332"]
+    cards = ["4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005", "4111111111111111"]
+    for kind, numbers in (("iban", ibans), ("card_within", cards)):
+        for number in numbers:
+            for before, after in (("", " 12/27"), ("", " 12 34 56"), ("27 ", ""), ("AB13 ", " BIC X"), ("12/27 ", " 123")):
+                text = f"{before}{number}{after}"
+                found = [text[s.start: s.end] for s in pii.find_spans(text) if s.kind in (kind, "card")]
+                assert found == [number], text
+    both = f"{cards[0]} {cards[1]}"
+    assert [both[s.start: s.end] for s in pii.find_spans(both)] == cards[:2]
+    assert pii.find_spans("2001 2002 2003 2004 2005 2006 2007 2008 2009 2010 and 34 12 56 78 35 46 57 68 79 80 31") == []
+
+
+def test_masks_leave_no_number_that_is_followed_by_a_word(docs):
+    # Published example numbers in sentences made up for the test.
+    df = docs([(1, "pay ES91 2100 0418 4502 0005 1332 BIC now"), (2, "use 4111 1111 1111 1111 12/27 now")])
+    assert {r.text for r in pii.redacted(df).collect()} == {"pay [iban] BIC now", "use [card] 12/27 now"}
+
+
 def test_long_runs_take_linear_time():
-    for run in ("1", "a", "1.", "+1(", "a@", "@a.", "AB12 ", "0"):
+    for run in ("1", "a", "1.", "+1(", "a@", "@a.", "AB12 ", "0", "4 ", "4444 ", "44444-"):
         pii.find_spans(run * 100_000)
 
 

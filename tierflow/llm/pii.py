@@ -2,7 +2,9 @@
 
 Patterns propose e-mail addresses, IP addresses, card numbers, phone numbers,
 bank accounts (IBAN) and plain identity numbers. A card must pass the Luhn check, an IBAN the
-mod-97 check. Every proposed span has a score: a confirmed one starts
+mod-97 check. Where a pattern takes in neighbouring words or numbers, the checksum chooses which
+groups belong to the account or card; a card found so is of the kind "card_within" and masked
+as a card. Every proposed span has a score: a confirmed one starts
 high, an identity number without a checksum starts low and counts only if words such as
 "passport" stand nearby. Spans scoring `LEAST_SCORE` or more are personal data.
 
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, IntegerType, StringType, StructField, StructType
 
-KINDS = ("email", "ip", "card", "phone", "iban", "identity")
+KINDS = ("email", "ip", "card", "phone", "iban", "identity", "card_within")
 LEAST_SCORE = 0.5
 NEARBY = 40  # characters before and after a span whose words are looked at
 
@@ -33,6 +35,10 @@ _DIGITS = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_SHORTEST_IBAN = 15
+_DIGIT_GROUP = re.compile(r"[0-9]+")
+# First digits of payment cards; years do not begin like this.
+_CARD_START = re.compile(r"[3-6]|2[2-7]")
 _IDENTITY = re.compile(r"(?<![A-Za-z0-9.+-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{1,2}[0-9]{6,9})(?![A-Za-z0-9-])")
 # Words that make personal data likelier, by what they speak of.
 _CONTEXT = {
@@ -43,8 +49,10 @@ _CONTEXT = {
     "iban": re.compile(r"iban|bank|account|konto|cuenta|compte", re.I),
     "identity": re.compile(r"passport|social security|\bssn\b|identity|licen[cs]e no|ausweis|pasaporte|passeport", re.I),
 }
-_BASE_SCORE = {"email": 0.8, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.9, "identity": 0.3}
+_CONTEXT["card_within"] = _CONTEXT["card"]
+_BASE_SCORE = {"email": 0.8, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.9, "identity": 0.3, "card_within": 0.8}
 _NEARBY_SCORE = 0.3
+_MASKED_AS = {"card_within": "card"}
 
 
 class Span(NamedTuple):
@@ -86,12 +94,41 @@ def _ips(text: str) -> Iterator[tuple[int, int]]:
             yield m.span()
 
 
+def _is_card(number: str) -> bool:
+    digits = number.replace(" ", "").replace("-", "")
+    return 13 <= len(digits) <= 19 and luhn(digits)
+
+
 def _cards(text: str) -> Iterator[tuple[int, int]]:
     for m in _DIGITS.finditer(text):
-        if m.end() - m.start() >= 13:
-            digits = m.group().replace(" ", "").replace("-", "")
-            if 13 <= len(digits) <= 19 and luhn(digits):
-                yield m.span()
+        if m.end() - m.start() >= 13 and _is_card(m.group()):
+            yield m.span()
+
+
+def _cards_within(text: str) -> Iterator[tuple[int, int]]:
+    """Cards among the groups of a longer run of digits: groups of four or more digits, of which the last may be shorter."""
+    for m in _DIGITS.finditer(text):
+        if m.end() - m.start() < 15 or _is_card(m.group()):
+            continue
+        groups = [g.span() for g in _DIGIT_GROUP.finditer(text, *m.span())]
+        free = 0
+        for first, (start, _) in enumerate(groups):
+            if first < free or not _CARD_START.match(text, start):
+                continue
+            ends, n_digits = [], 0
+            for last in range(first, len(groups)):
+                size = groups[last][1] - groups[last][0]
+                n_digits += size
+                if n_digits > 19:
+                    break
+                ends.append(last)
+                if size < 4:
+                    break
+            for last in reversed(ends):
+                if _is_card(text[start: groups[last][1]]):
+                    yield start, groups[last][1]
+                    free = last + 1
+                    break
 
 
 def _phones(text: str) -> Iterator[tuple[int, int]]:
@@ -101,16 +138,28 @@ def _phones(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _ibans(text: str) -> Iterator[tuple[int, int]]:
-    for m in _IBAN.finditer(text):
-        if mod_97(m.group().replace(" ", "")):
-            yield m.span()
+    at = 0
+    while m := _IBAN.search(text, at):
+        at = m.start() + 1
+        account, end = m.group(), m.end()
+        while account:
+            joined = account.replace(" ", "")
+            if end < m.end() and len(joined) < _SHORTEST_IBAN:
+                break
+            if mod_97(joined):
+                yield m.start(), end
+                at = end
+                break
+            account = account.rpartition(" ")[0]
+            end = m.start() + len(account)
 
 
 def _identities(text: str) -> Iterator[tuple[int, int]]:
     return (m.span() for m in _IDENTITY.finditer(text))
 
 
-_FINDERS = {"email": _emails, "ip": _ips, "card": _cards, "phone": _phones, "iban": _ibans, "identity": _identities}
+_FINDERS = {"email": _emails, "ip": _ips, "card": _cards, "phone": _phones, "iban": _ibans, "identity": _identities,
+            "card_within": _cards_within}
 
 
 def find_spans(text: str | None) -> list[Span]:
@@ -142,7 +191,7 @@ def _masked(text: str, spans: list[Span]) -> str:
     out, at = [], 0
     for span in sorted(spans, key=lambda s: (s.start, -s.end)):
         if span.start >= at:
-            out += [text[at: span.start], f"[{span.kind}]"]
+            out += [text[at: span.start], f"[{_MASKED_AS.get(span.kind, span.kind)}]"]
         at = max(at, span.end)
     return "".join(out) + text[at:]
 
