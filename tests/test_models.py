@@ -44,6 +44,13 @@ def test_engagement_model_beats_the_mean_on_held_out_rows(spark):
     assert fitted.held_out_metric < 0.8 * baseline
 
 
+def test_scoring_models_learn_from_all_labelled_rows(spark):
+    df = planted(spark, n=300)
+    labeled = M.employee_features(df).join(df.select("employee_id", "engagement_score"), "employee_id")
+    for fit in (M.fit_attrition, M.fit_engagement):
+        assert fit(labeled).model.stages[-1].summary.predictions.count() == 300
+
+
 def test_scores_cover_current_employees_on_real_tables(spark, sf001):
     scored, auc = M.attrition_scores(spark, sf001)
     rows = scored.collect()

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, Evaluator, RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -70,17 +70,22 @@ def _fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
 
 @dataclass
 class Fitted:
+    """A model fitted on all labelled rows, and what the same fit without the held-out rows scores on those."""
     model: PipelineModel
     held_out_metric: float
 
 
+def _measured(estimator, evaluator: Evaluator, labeled: DataFrame, seed: int, test_share: float) -> Fitted:
+    train, test = labeled.randomSplit([1 - test_share, test_share], seed)
+    metric = evaluator.evaluate(_fit(_pipeline(estimator), train).transform(test))
+    return Fitted(_fit(_pipeline(estimator), labeled), metric)
+
+
 def fit_attrition(features: DataFrame, seed: int = 7, test_share: float = 0.2) -> Fitted:
     """Logistic regression of 'has left' on the attributes; held-out area under ROC."""
     labeled = features.withColumn("label", F.col("exit_date").isNotNull().cast("double"))
-    train, test = labeled.randomSplit([1 - test_share, test_share], seed)
-    model = _fit(_pipeline(LogisticRegression(maxIter=50, regParam=0.05, elasticNetParam=0.0)), train)
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(test))
-    return Fitted(model, auc)
+    model = LogisticRegression(maxIter=50, regParam=0.05, elasticNetParam=0.0)
+    return _measured(model, BinaryClassificationEvaluator(metricName="areaUnderROC"), labeled, seed, test_share)
 
 
 def attrition_scores(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, float]:
@@ -110,10 +115,8 @@ def engagement_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_engagement(labeled: DataFrame, seed: int = 7, test_share: float = 0.2) -> Fitted:
     """Ridge regression of the engagement score (1 to 5) on attributes; held-out RMSE."""
     usable = labeled.where(F.col("engagement_score").between(1, 5)).withColumn("label", F.col("engagement_score").cast("double"))
-    train, test = usable.randomSplit([1 - test_share, test_share], seed)
-    model = _fit(_pipeline(LinearRegression(maxIter=50, regParam=0.5, elasticNetParam=0.0)), train)
-    rmse = RegressionEvaluator(metricName="rmse").evaluate(model.transform(test))
-    return Fitted(model, rmse)
+    model = LinearRegression(maxIter=50, regParam=0.5, elasticNetParam=0.0)
+    return _measured(model, RegressionEvaluator(metricName="rmse"), usable, seed, test_share)
 
 
 def engagement_score_model(spark: SparkSession, tables_dir: str) -> DataFrame:
