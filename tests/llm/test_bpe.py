@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 import pytest
@@ -16,7 +17,7 @@ def known():
 
 
 def test_same_ids_as_tiktoken(known, monkeypatch):
-    monkeypatch.setattr(bpe, "CACHE_PARTS", 500)
+    monkeypatch.setattr(bpe, "CACHE_BYTES", 100_000)
     encoder, pick = bpe.Encoder(known[0], bpe.SPLIT_PATTERN), random.Random(1)
     for _ in range(300):
         texts = ["".join(pick.choice(PARTS) for _ in range(pick.randint(0, 25))) for _ in range(4)]
@@ -39,3 +40,12 @@ def test_clashing_names_and_no_rows(docs):
     with pytest.raises(ValueError, match="already"):
         bpe.encode(df, bpe.ranks_file(), into="score")
     assert bpe.token_digests(df.limit(0), bpe.ranks_file()).count() == 0
+
+
+def test_digests_of_ids_and_decoded_bytes(known, docs):
+    texts = {1: "Two words, 漢字 too", 2: "", 3: None}
+    for r in bpe.token_digests(docs(list(texts.items())), bpe.ranks_file()).collect():
+        text = texts[r.doc_id] or ""
+        ids = known[1].encode_ordinary(text)
+        assert (r.n_tokens, r.ids_sha256) == (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
+        assert r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()

@@ -18,7 +18,7 @@ import base64
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -28,14 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
+from tierflow.llm.batches import slices
+
 # How this vocabulary's texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHE_PARTS = 500_000  # parts of texts a worker remembers before it starts afresh
-CACHE_TOKENS = 8_000_000  # and their tokens
+CACHE_BYTES = 60_000_000  # what a worker remembers of the parts of texts before it starts afresh
+PART_BYTES = 200  # taken by a part beside its letters and tokens
 MATRIX_WIDTH = 1024  # longer pieces are merged one by one, in n log n steps
 MATRIX_CELLS = 4_000_000
-ROWS_AT_ONCE = 1024  # texts encoded together
 _NONE = np.int64(2**40)  # rank of a pair that is no token
 _WIDE_GAP = re.compile(r"\s\s").search
 
@@ -208,6 +209,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.letters = 0
         self.flat, self.start, self.size = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _parts(self, text: str) -> list[str]:
@@ -228,13 +230,14 @@ class Encoder:
         used = np.fromiter(map(number.__getitem__, chain.from_iterable(pieces)), np.int64, int(count.sum()))
         sums = np.concatenate([[0], np.cumsum(size[used])])[np.concatenate([[0], np.cumsum(count)])]
         self.known.update(zip(parts, range(len(self.size), len(self.size) + len(parts)), strict=True))
+        self.letters += sum(map(len, parts))
         self.start = np.concatenate([self.start, len(self.flat) + sums[:-1]])
         self.size = np.concatenate([self.size, np.diff(sums)])
         self.flat = np.concatenate([self.flat, _gathered(flat, start[used], size[used])])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids one after another, and where each text's ids start."""
-        if len(self.known) > CACHE_PARTS or len(self.flat) > CACHE_TOKENS:
+        if self.letters + PART_BYTES * len(self.known) + self.flat.nbytes > CACHE_BYTES:
             self._forget()
         cut = [self._parts(t) for t in texts]
         parts = list(chain.from_iterable(cut))
@@ -247,62 +250,74 @@ class Encoder:
         return _gathered(self.flat, self.start[code], size), bounds
 
 
-def _appended(df: DataFrame, name: str, kind) -> StructType:
-    if name in df.columns:
-        raise ValueError(f"the table already has a column {name}")
-    return StructType([*df.schema.fields, StructField(name, kind)])
-
-
-def encode(df: DataFrame, ranks_path: str, text: str = "text", into: str = "token_ids",
-           pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """`df` with the token ids of its text column, without special tokens."""
+def _with_columns(df: DataFrame, ranks_path: str, column: str, fields: dict, start: Callable[[list[bytes]], Callable[[pa.Array], list[pa.Array]]]) -> DataFrame:
+    """`df` with new columns, made from one column by what `start` returns for the rank table."""
+    if taken := set(fields) & set(df.columns):
+        raise ValueError(f"the table already has a column {', '.join(sorted(taken))}")
     shared = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    at = df.columns.index(text)
-    schema = _appended(df, into, ArrayType(IntegerType()))
+    at = df.columns.index(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        step = None
         for whole in batches:
-            for lo in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(lo, ROWS_AT_ONCE)
-                encoder = encoder or Encoder(shared.value, pattern)
-                ids, bounds = encoder.encode([t or "" for t in batch.column(at).to_pylist()])
-                made = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, made], names=[*batch.schema.names, into])
+            step = step or start(shared.value)
+            for batch in slices(whole, at):
+                yield pa.RecordBatch.from_arrays([*batch.columns, *step(batch.column(at))], names=[*batch.schema.names, *fields])
+
+    return df.mapInArrow(run, StructType([*df.schema.fields, *(StructField(name, kind) for name, kind in fields.items())]))
+
+
+def _encoding(pattern: str) -> Callable[[list[bytes]], Callable[[pa.Array], list[pa.Array]]]:
+    def start(tokens: list[bytes]) -> Callable[[pa.Array], list[pa.Array]]:
+        encoder = Encoder(tokens, pattern)
+
+        def step(texts: pa.Array) -> list[pa.Array]:
+            ids, bounds = encoder.encode([t or "" for t in texts.to_pylist()])
+            return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))]
+        return step
+    return start
+
 
-    return df.mapInArrow(run, schema)
+def _decoding(tokens: list[bytes]) -> Callable[[pa.Array], list[pa.Array]]:
+    size = np.fromiter(map(len, tokens), np.int64)
+    flat, start = np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(size) - size
+
+    def step(lists: pa.Array) -> list[pa.Array]:
+        ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        counts = np.array(lists.value_lengths().fill_null(0), np.int64)
+        data = _gathered(flat, start[ids], size[ids])
+        bounds = np.concatenate([[0], np.cumsum(size[ids])])[np.concatenate([[0], np.cumsum(counts)])]
+        return [pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data.tobytes())])]
+    return step
+
+
+def encode(df: DataFrame, ranks_path: str, text: str = "text", into: str = "token_ids",
+           pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """`df` with the token ids of its text column, without special tokens."""
+    return _with_columns(df, ranks_path, text, {into: ArrayType(IntegerType())}, _encoding(pattern))
 
 
 def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """`df` with the bytes that its token ids stand for."""
-    shared = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    at = df.columns.index(ids)
+    return _with_columns(df, ranks_path, ids, {into: BinaryType()}, _decoding)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = flat = start = None
-        for whole in batches:
-            if size is None:
-                size = np.fromiter(map(len, shared.value), np.int64)
-                flat, start = np.frombuffer(b"".join(shared.value), np.uint8), np.cumsum(size) - size
-            for lo in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(lo, ROWS_AT_ONCE)
-                lists = batch.column(at)
-                tokens = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-                counts = np.array(lists.value_lengths().fill_null(0), np.int64)
-                each = size[tokens]
-                ends = np.cumsum(each)
-                data = flat[np.repeat(start[tokens] - (ends - each), each) + np.arange(ends[-1] if len(ends) else 0)]
-                bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
-                made = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data.tobytes())])
-                yield pa.RecordBatch.from_arrays([*batch.columns, made], names=[*batch.schema.names, into])
-
-    return df.mapInArrow(run, _appended(df, into, BinaryType()))
+
+def round_trip(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids", decoded: str = "decoded",
+               pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """`df` with its texts' token ids and the bytes decoded from them, by a single worker for each task."""
+    def start(tokens: list[bytes]) -> Callable[[pa.Array], list[pa.Array]]:
+        encoding, decoding = _encoding(pattern)(tokens), _decoding(tokens)
+
+        def step(texts: pa.Array) -> list[pa.Array]:
+            coded = encoding(texts)
+            return [*coded, *decoding(coded[0])]
+        return step
+    return _with_columns(df, ranks_path, text, {ids: ArrayType(IntegerType()), decoded: BinaryType()}, start)
 
 
 def token_digests(df: DataFrame, ranks_path: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode and decode every text; per document the token count and digests of ids and decoded bytes."""
-    encoded = encode(df.select(id_column, text), ranks_path, text).select(id_column, "token_ids")
-    return decode(encoded, ranks_path).select(
+    return round_trip(df.select(id_column, text), ranks_path, text).select(
         id_column,
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
