@@ -38,10 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to it exactly."""
-    ranks = bpe.ranks_file()
     text = F.coalesce("text", F.lit(""))
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", text.alias("text")), ranks)
-    return bpe.decode(encoded, ranks).select(
+    return bpe.round_trip(docs.select("doc_id", "lang", "source", text.alias("text")), bpe.ranks_file()).select(
         "doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
         (F.col("decoded") == F.col("text").cast("binary")).alias("exact"))
 
