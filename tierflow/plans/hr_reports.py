@@ -370,18 +370,22 @@ def employee_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions_from_lines(feed)
 
 
-def versions_from_lines(landed: DataFrame) -> DataFrame:
-    """Version rows per employee: a line opens a version when a tracked value changed.
+def version_starts(landed: DataFrame) -> DataFrame:
+    """The lines that open a version: an employee's first, and those with a tracked value that changed.
 
     Lines are compared within each arrival first, so an employee with very
-    many lines is spread over many tasks. Only lines that open a version are then
-    numbered, in one scan that also finds where each version ends.
+    many lines is spread over many tasks.
     """
     lines = employee_lines(landed, keep_raw=True).where(F.col("employee_id").isNotNull())
     order = applied_order(EMPLOYEE_SOURCE_COLUMNS)
     marked = previous_in_order(lines.withColumn("__t", F.struct(*TRACKED_COLUMNS)), "employee_id", order, ["__t"],
                                F.col("processing_time"), prefix="__p")
-    starts = marked.where(F.col("__p__t").isNull() | ~F.col("__t").eqNullSafe(F.col("__p__t")))
+    return marked.where(F.col("__p__t").isNull() | ~F.col("__t").eqNullSafe(F.col("__p__t")))
+
+
+def versions_from_lines(landed: DataFrame) -> DataFrame:
+    """Version rows per employee: the lines that open a version, numbered in one scan that also finds where each ends."""
+    starts, order = version_starts(landed), applied_order(EMPLOYEE_SOURCE_COLUMNS)
     history = Window.partitionBy("employee_id").orderBy(*order)
     return starts.select(
         "employee_id", F.row_number().over(history).alias("version"), F.col("processing_time").alias("valid_from"),

@@ -8,6 +8,8 @@ in two layouts, both safe to rewrite after a failure:
 * append tables keep one sub-folder per load batch (`batch-<id>`); writing a
   batch overwrites only its own folder, so replaying a batch never doubles
   rows. The catalog entry reads every batch folder.
+  A batch can also be stored once for all (`append_once`): its folder then appears
+  complete and never changes, so that other streams can read the table.
 * snapshot tables are replaced whole: each version is written to a new
   sub-folder (`v-<id>`) and the catalog entry is then pointed at it, so
   readers never see a half-written table and the old version stays readable
@@ -148,6 +150,29 @@ class Warehouse:
             self.describe(table, tier, comment)
         self.spark.catalog.refreshTable(self.name(table))
 
+    def append_once(self, table: str, df: DataFrame, batch_id: int, tier: str | None = None, comment: str | None = None) -> None:
+        """Store one batch of an append table for good; a batch that is stored already is left as it is.
+
+        The rows are written beside the table and moved into it as one folder, so
+        a stream that reads the table never meets a part of a batch.
+        """
+        fs, target = _fs(self.spark, f"{self.path(table)}/batch-{batch_id:010d}")
+        if not fs.exists(target):
+            written = f"{self.root}/_written/{table}-{batch_id:010d}-{uuid.uuid4().hex}"
+            df.write.parquet(written)
+            fs.mkdirs(target.getParent())
+            if not fs.rename(_fs(self.spark, written)[1], target):
+                raise OSError(f"could not move {written} to {target}")
+        if not self.exists(table):
+            self._register(table, df.schema, self.path(table), recursive=True)
+            self.describe(table, tier, comment)
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def stream(self, table: str) -> DataFrame:
+        """The rows of an append table as a stream, each batch folder's files read once however old they are."""
+        schema = self.spark.table(self.name(table)).schema
+        return self.spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge="36500d").parquet(self.path(table))
+
     def create_empty(self, table: str, schema: StructType, tier: str | None = None,
                      comment: str | None = None, snapshot: bool = False) -> None:
         """Create a table with declared columns and no rows if it does not exist."""
