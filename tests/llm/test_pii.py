@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -70,8 +71,33 @@ def test_masks_leave_no_number_that_is_followed_by_a_word(docs):
     assert {r.text for r in pii.redacted(df).collect()} == {"pay [iban] BIC now", "use [card] 12/27 now"}
 
 
+def test_secrets_are_named_long_and_random(docs):
+    # Keys made up for the test.
+    key = "04dbebab91ab85687d33eeaaf9ac699e1188f962"
+    for text in (f'token = "{key}"', f"API_KEY: {key}", f"password='{key[:20]}'", f'"secret": "{key}"'):
+        found = [text[s.start: s.end] for s in pii.find_spans(text) if s.kind == "secret"]
+        assert found and key.startswith(found[0]), text
+    for text in (f"commit = {key}", "token = aaaaaaaaaaaaaaaaaaaaaaaa1", "key: see the section on passwords", "token = abcdefghijklmnopqrst", key):
+        assert not [s for s in pii.find_spans(text) if s.kind == "secret"], text
+    assert pii.redacted(docs([(1, f'set token = "{key}" here')])).first().text == 'set token = "[secret]" here'
+
+
+def test_planted_secrets_are_found(spark, data_dir):
+    texts = [r.text for r in spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").where("text RLIKE 'token = .[0-9a-f]{40}'").select("text").collect()]
+    assert texts and all(any(s.kind == "secret" for s in pii.find_spans(t)) for t in texts)
+
+
+def test_digest_of_the_basic_kinds(spark, tmp_path):
+    text = "é ann@example.org, 9.9.9.9 and 4111 1111 1111 1111 or +1 (555) 010-9999"  # made up for the test
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in pii.personal_data(spark, str(tmp_path)).collect()}
+    basic_spans = ",".join(f"{k}:{a}:{b}" for k, a, b in plain(text))
+    assert tuple(got[1][1:5]) == (1, 1, 1, 1) and got[1].base_sha256 == hashlib.sha256(basic_spans.encode()).hexdigest()
+    assert tuple(got[2][1:5]) == (0, 0, 0, 0) and got[2].base_sha256 == hashlib.sha256(b"").hexdigest() and got[2].spans == ""
+
+
 def test_long_runs_take_linear_time():
-    for run in ("1", "a", "1.", "+1(", "a@", "@a.", "AB12 ", "0", "4 ", "4444 ", "44444-"):
+    for run in ("1", "a", "1.", "+1(", "a@", "@a.", "AB12 ", "0", "4 ", "4444 ", "44444-", "key=", "key: ", "= " + "a" * 15 + " "):
         pii.find_spans(run * 100_000)
 
 

@@ -2,9 +2,9 @@
 
 Every text is described by a few counts. Rates made of them form a statistic
 vector, and for each language and source a minimum-covariance-determinant
-estimate says what is usual: starting from the rows nearest the medians, mean
-and covariance are fitted to the nearest 75 % of rows and the rows chosen anew,
-a few times over. A document far from its group by Mahalanobis distance fails, as
+estimate says what is usual: mean and covariance are fitted to the nearest 75 % of rows
+and the rows chosen anew, a few times over. This is done from several starting
+points, and each group keeps the estimate whose covariance has the least determinant. A document far from its group by Mahalanobis distance fails, as
 does one beyond the base limits.
 
 NULL texts have no words and fail the base limits. NULL languages and sources
@@ -54,16 +54,23 @@ def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
         F.length(F.regexp_replace(body, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
         (F.length(body) - F.length(F.regexp_replace(body, r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"))
     # Hash and position of every window share one number, so that sorting numbers brings equal windows
-    # together. The position takes as many low bits as the text's number of words needs.
+    # together. The position takes as many low bits as the text's number of words needs, so in
+    # a long text too few bits are left to tell windows apart: full hashes have the last word.
     cut = cut.withColumn("_low", F.expr("shiftleft(1L, length(bin(size(_w)))) - 1"))
-    hashed = ", ".join(f"get(_w, i + {i})" for i in range(WINDOW))
+
+    def at(place: str) -> str:
+        return ", ".join(f"get(_w, {place} + {i})" for i in range(WINDOW))
+
     packed = cut.select(
-        *rest, "word_chars", "n_symbols", "_low", F.size("_w").cast("long").alias("n_words"),
+        *rest, "word_chars", "n_symbols", "_low", "_w", F.size("_w").cast("long").alias("n_words"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.expr(f"""CASE WHEN size(_w) > {WINDOW} THEN sort_array(transform(sequence(0, size(_w) - {WINDOW}),
-                   i -> (xxhash64({hashed}) & ~_low) | i)) ELSE cast(array() AS array<bigint>) END""").alias("_s"))
-    twice = packed.withColumn("_p", F.expr("""sort_array(transform(filter(_s, (x, k) ->
-        (x ^ coalesce(get(_s, k + 1), ~x)) BETWEEN 0 AND _low OR (x ^ coalesce(get(_s, k - 1), ~x)) BETWEEN 0 AND _low), x -> x & _low))"""))
+                   i -> (xxhash64({at("i")}) & ~_low) | i)) ELSE cast(array() AS array<bigint>) END""").alias("_s"))
+    likely = packed.withColumn("_c", F.expr(f"""sort_array(transform(filter(_s, (x, k) ->
+        (x ^ coalesce(get(_s, k + 1), ~x)) BETWEEN 0 AND _low OR (x ^ coalesce(get(_s, k - 1), ~x)) BETWEEN 0 AND _low),
+        x -> struct(xxhash64({at("int(x & _low)")}) AS h, hash({at("int(x & _low)")}) AS g, x & _low AS p)))"""))
+    twice = likely.withColumn("_p", F.expr("""sort_array(transform(filter(_c, (x, k) ->
+        (x.h = get(_c, k + 1).h AND x.g = get(_c, k + 1).g) IS TRUE OR (x.h = get(_c, k - 1).h AND x.g = get(_c, k - 1).g) IS TRUE), x -> x.p))"""))
     covered = F.expr(f"aggregate(transform(_p, (p, k) -> least({WINDOW}L, coalesce(get(_p, k + 1) - p, {WINDOW}L))), 0L, (a, b) -> a + b)")
     return twice.select(*rest, "n_words", "word_chars", "n_symbols", "n_dup_lines", covered.alias("n_repeat_words"))
 
@@ -118,21 +125,36 @@ def _fit(core: DataFrame, scale: float) -> DataFrame:
         *[(F.covar_pop(names[i], names[j]) * scale + F.lit(spread[i] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}") for i, j in pairs]))
 
 
-def with_distance(rows: DataFrame) -> DataFrame:
-    """`rows` (groups and statistics) with the squared robust distance of each from its group."""
-    middle = rows.groupBy(*GROUP).agg(*[F.percentile_approx(s, 0.5, 1000).alias(f"m_{i}") for i, s in enumerate(STATISTICS)])
-    n = range(len(STATISTICS))
-    start = middle.select(*[F.col(g).alias(f"_{g}") for g in GROUP], *[f"m_{i}" for i in n],
-                          *[F.lit(spread if i == j else 0.0).alias(f"l_{i}_{j}") for i, spread in enumerate(STATISTICS.values()) for j in range(i + 1)])
-    near = _distances(rows, checkpointed(start))
+def _concentrated(rows: DataFrame, fit: DataFrame) -> DataFrame:
+    """The estimate after choosing the nearest rows and fitting them anew, a few times."""
     for _ in range(STEPS):
+        near = _distances(rows, fit)
         limit = near.groupBy(*GROUP).agg(F.percentile_approx("distance", CORE, 1000).alias("_limit")).select(
             "_limit", *[F.col(g).alias(f"_{g}") for g in GROUP])
-        same = (F.col("distance") <= F.col("_limit"))
+        same = F.col("distance") <= F.col("_limit")
         for g in GROUP:
             same = same & F.col(g).eqNullSafe(F.col(f"_{g}"))
-        near = _distances(rows, checkpointed(_fit(near.join(limit, same), CORE_SCALE)))
-    return near
+        fit = checkpointed(_fit(near.join(limit, same), CORE_SCALE))
+    return fit
+
+
+def with_distance(rows: DataFrame) -> DataFrame:
+    """`rows` (groups and statistics) with the squared robust distance of each from its group."""
+    n, groups = range(len(STATISTICS)), [F.col(g).alias(f"_{g}") for g in GROUP]
+
+    def from_quantile(share: float) -> DataFrame:
+        """Start from a quantile of every statistic, with the least spread in every direction."""
+        middle = rows.groupBy(*GROUP).agg(*[F.percentile_approx(s, share, 1000).alias(f"m_{i}") for i, s in enumerate(STATISTICS)])
+        return middle.select(*groups, *[f"m_{i}" for i in n], *[
+            F.lit(spread if i == j else 0.0).alias(f"l_{i}_{j}") for i, spread in enumerate(STATISTICS.values()) for j in range(i + 1)])
+
+    starts = [from_quantile(0.5), from_quantile(0.25), _fit(rows, 1.0)]
+    volume = sum((F.log(f"l_{i}_{i}") for i in n), F.lit(0.0))
+    found = [_concentrated(rows, checkpointed(start)).select(F.struct(volume.alias("volume"), F.lit(k).alias("start")).alias("_rank"), "*") for k, start in enumerate(starts)]
+    every = found[0].unionByName(found[1]).unionByName(found[2])
+    values = [c for c in every.columns if c != "_rank" and c not in [f"_{g}" for g in GROUP]]
+    best = every.groupBy(*[f"_{g}" for g in GROUP]).agg(F.min_by(F.struct(*values), "_rank").alias("_fit")).select(*[f"_{g}" for g in GROUP], "_fit.*")
+    return _distances(rows, checkpointed(best))
 
 
 def judged(docs: DataFrame) -> DataFrame:

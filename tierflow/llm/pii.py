@@ -1,8 +1,8 @@
 """Personal data in texts: patterns propose spans, checksums confirm them, and nearby words settle the rest.
 
 Patterns propose e-mail addresses, IP addresses, card numbers, phone numbers,
-bank accounts (IBAN) and plain identity numbers. A card must pass the Luhn check, an IBAN the
-mod-97 check. Where a pattern takes in neighbouring words or numbers, the checksum chooses which
+bank accounts (IBAN), plain identity numbers and secrets, which are keys and passwords named as such. A card must pass the Luhn check, an IBAN the
+mod-97 check, and a secret must be long and look random. Where a pattern takes in neighbouring words or numbers, the checksum chooses which
 groups belong to the account or card; a card found so is of the kind "card_within" and masked
 as a card. Every proposed span has a score: a confirmed one starts
 high, an identity number without a checksum starts low and counts only if words such as
@@ -10,12 +10,14 @@ high, an identity number without a checksum starts low and counts only if words
 
 Spans of one kind never overlap; those of different kinds may. Positions count
 code points, and the end is exclusive. Texts are read whole, in linear time.
-NULL texts count as empty. Extra columns pass through `with_spans` and `redacted`.
+NULL texts count as empty. Extra columns pass through `with_spans` and `redacted`, and the name of a new column must be free.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, IntegerType, StringType, StructField, StructType
 
-KINDS = ("email", "ip", "card", "phone", "iban", "identity", "card_within")
+KINDS = ("email", "ip", "card", "phone", "iban", "identity", "card_within", "secret")
 LEAST_SCORE = 0.5
 NEARBY = 40  # characters before and after a span whose words are looked at
 
@@ -40,6 +42,10 @@ _DIGIT_GROUP = re.compile(r"[0-9]+")
 # First digits of payment cards; years do not begin like this.
 _CARD_START = re.compile(r"[3-6]|2[2-7]")
 _IDENTITY = re.compile(r"(?<![A-Za-z0-9.+-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{1,2}[0-9]{6,9})(?![A-Za-z0-9-])")
+# A value given to something, and the words for a secret that may stand right before it.
+_VALUE = re.compile(r"""[=:] {0,2}["']?([A-Za-z0-9_+-]{16,})""")
+_SECRET_NAME = re.compile(r"""(?:token|secret|key|password|passwd|pwd|credentials?)["']? {0,2}$""", re.I)
+_RANDOM_BITS = 3.0  # least information in a character of a secret, as counted in the secret itself
 # Words that make personal data likelier, by what they speak of.
 _CONTEXT = {
     "email": re.compile(r"e-?mail|contact|kontakt|correo|courriel", re.I),
@@ -50,7 +56,8 @@ _CONTEXT = {
     "identity": re.compile(r"passport|social security|\bssn\b|identity|licen[cs]e no|ausweis|pasaporte|passeport", re.I),
 }
 _CONTEXT["card_within"] = _CONTEXT["card"]
-_BASE_SCORE = {"email": 0.8, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.9, "identity": 0.3, "card_within": 0.8}
+_CONTEXT["secret"] = _SECRET_NAME
+_BASE_SCORE = {"email": 0.8, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.9, "identity": 0.3, "card_within": 0.8, "secret": 0.8}
 _NEARBY_SCORE = 0.3
 _MASKED_AS = {"card_within": "card"}
 
@@ -158,8 +165,21 @@ def _identities(text: str) -> Iterator[tuple[int, int]]:
     return (m.span() for m in _IDENTITY.finditer(text))
 
 
+def _looks_random(value: str) -> bool:
+    """Whether letters and digits are mixed and no character is frequent."""
+    counts = Counter(value)
+    bits = -sum(n / len(value) * math.log2(n / len(value)) for n in counts.values())
+    return bits >= _RANDOM_BITS and any(c.isdigit() for c in counts) and any(c.isalpha() for c in counts)
+
+
+def _secrets(text: str) -> Iterator[tuple[int, int]]:
+    for m in _VALUE.finditer(text):
+        if _SECRET_NAME.search(text, max(0, m.start() - 16), m.start()) and _looks_random(m[1]):
+            yield m.span(1)
+
+
 _FINDERS = {"email": _emails, "ip": _ips, "card": _cards, "phone": _phones, "iban": _ibans, "identity": _identities,
-            "card_within": _cards_within}
+            "card_within": _cards_within, "secret": _secrets}
 
 
 def find_spans(text: str | None) -> list[Span]:
@@ -198,6 +218,8 @@ def _masked(text: str, spans: list[Span]) -> str:
 
 def with_spans(df: DataFrame, text: str = "text", into: str = "spans") -> DataFrame:
     """`df` with the personal data of its text column as an array of (kind, start, end, score)."""
+    if into in df.columns:
+        raise ValueError(f"the table already has a column {into}")
     at = df.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
