@@ -6,8 +6,11 @@ A versioned dimension holds one row per version of a natural key, valid from
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import heapq
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,3 +69,70 @@ def attach_version(facts: DataFrame, fact_key: str, fact_date: str, versions: Da
     found = best.drop("__vkey", "__vstart", "__vend", "__vcancel")
     same = (facts[fact_key] == found["__key"]) & (facts[fact_date] == found["__date"])
     return facts.join(found, same, "left").drop("__key", "__date")
+
+
+_NO_DAY = 2**31 - 1
+
+
+def _winners(versions: Iterator[dict]) -> Iterator[tuple[int, int, dict]]:
+    """First day, last day and version of every range of one key, from its versions in the order of their starts.
+
+    The versions in effect on a day are kept in a heap with the latest start on top. A version
+    that another one interrupts stays in it, and wins again once the other has ended.
+    """
+    live: list[tuple[int, dict]] = []
+    day = 0
+
+    def until(end: int) -> Iterator[tuple[int, int, dict]]:
+        nonlocal day
+        while live and day < end:
+            version = live[0][1]
+            if version["_last"] < day:
+                heapq.heappop(live)
+                continue
+            last = min(version["_last"], end - 1)
+            yield day, last, version
+            day = last + 1
+        day = max(day, end)
+
+    for place, version in enumerate(versions):
+        yield from until(version["_first"])
+        day = version["_first"]
+        heapq.heappush(live, (-place, version))
+    yield from until(_NO_DAY)
+
+
+def effective_ranges(dim: DataFrame, key: str, version_id: str, start: str, end: str, cancelled: str, columns: Sequence[str]) -> DataFrame:
+    """Day ranges without overlaps, each with the version that `version_as_of` gives for its days.
+
+    Columns: key, valid_from and valid_to (both included), version_id and `columns`. Each key's
+    versions are read in the order of their starts, so a task holds only those still in effect.
+    Versions without a start or an end, or that end before they start, are never in effect.
+    """
+    last = F.least(F.col(end), F.date_sub(F.col(cancelled), 1))
+    rows = dim.select(key, version_id, *columns, F.unix_date(start).alias("_first"), F.when(F.col(end).isNotNull(), F.unix_date(last)).alias("_last"))
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds, found = None, []
+
+        def batch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist(found, schema=kinds)
+
+        def lines() -> Iterator[dict]:
+            nonlocal kinds
+            for b in batches:
+                kinds = kinds or b.schema
+                yield from b.to_pylist()
+
+        for _, versions in groupby(lines(), key=lambda r: r[key]):
+            for first, final, version in _winners(versions):
+                found.append(version | {"_first": first, "_last": final})
+                if len(found) == 10_000:
+                    yield batch()
+                    found = []
+        if found:
+            yield batch()
+
+    ranges = rows.where("_first <= _last").repartition(key).sortWithinPartitions(key, "_first", version_id).mapInArrow(sweep, rows.schema)
+    return ranges.select(key, F.date_from_unix_date("_first").alias("valid_from"), F.date_from_unix_date("_last").alias("valid_to"),
+                         F.col(version_id).alias("version_id"), *columns)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierflow.operators.changes import latest_by_key
-from tierflow.operators.versions import attach_version, version_as_of, version_gaps
+from tierflow.operators.versions import attach_version, effective_ranges, version_as_of, version_gaps
 from tierflow.plans.warehouse import calendar, typed
 from tierflow.sources.files import read_table
 
@@ -173,6 +173,13 @@ def provider_version_as_of(spark: SparkSession, tables_dir: str, as_of: str = DE
                          "effective_end_date", "record_cancelled_date", [F.col("pk_service_provider_id").desc()])
 
 
+def provider_segment_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day ranges without overlaps of every provider code, each with its version in effect, to join facts by code and date."""
+    ranges = effective_ranges(typed(spark, tables_dir, "dim_provider"), "service_provider_code", "pk_service_provider_id", "effective_start_date",
+                              "effective_end_date", "record_cancelled_date", ["service_provider_speciality", "service_provider_rank_code"])
+    return ranges.withColumnsRenamed({"service_provider_speciality": "speciality", "service_provider_rank_code": "rank_code"})
+
+
 def provider_version_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overlaps and gaps between consecutive versions of each provider code."""
     dims = typed(spark, tables_dir, "dim_provider")
