@@ -43,6 +43,11 @@ def test_access_through_groups_and_all_privileges(spark):
     assert got == [("u@x", "c", "USAGE"), ("u@x", "c.s", "USAGE"), ("u@x", "c.s.t", "MODIFY"), ("u@x", "c.s.t", "SELECT")]
 
 
+def test_a_group_inside_a_group_is_no_user(spark):
+    events = log(spark, [grant("analysts", "USAGE", "CATALOG", "c"), member("interns", "analysts"), member("u@x", "analysts")])
+    assert [r.principal for r in G.effective_access(events).collect()] == ["u@x"]
+
+
 def test_memberships_and_orphan_revokes(spark):
     events = log(spark, [
         member("a@x", "g", "REMOVE_MEMBER"), member("a@x", "g"), member("A@X", "g"), member("b@x", "g"),
@@ -54,13 +59,13 @@ def test_memberships_and_orphan_revokes(spark):
 
 
 def test_restrict_rows_by_year(spark, workdir):
-    df = spark.createDataFrame([("2017",), (" 2018",), (None,), ("2016.0",), ("n/a",)], "year string")
+    df = spark.createDataFrame([("2017",), (" 2018",), (None,), ("2016.0",), ("n/a",), (".5",)], "year string")
     path = f"{workdir}/vehicles"
     df.select(*[F.col("year") if c == "year" else F.lit("x").alias(c) for c in VEHICLE_COLUMNS]).write.parquet(path)
     views = publish_governed_views(Warehouse.fresh(spark, "g"), path, log(spark, [member("m@x", "account users")]))
     member_view = sorted(r.year for r in G.read_as(spark, views["restrict"], "M@x").collect())
-    assert member_view == ["2016.0", "2017"]
-    assert G.read_as(spark, views["restrict"], "other@x").count() == 5
+    assert member_view == [".5", "2016.0", "2017"]
+    assert G.read_as(spark, views["restrict"], "other@x").count() == 6
 
 
 def test_stored_views_depend_on_the_session_user(spark, workdir):

@@ -92,7 +92,7 @@ def effective_access(log: DataFrame) -> DataFrame:
     'c' and on itself; a catalog needs USAGE on itself.
     """
     grants = expand_all_privileges(current_grants(log)).select("principal", "object_type", "object_name", "privilege")
-    members = current_memberships(log).select(
+    members = current_memberships(log).where(F.col("principal").contains("@")).select(
         F.col("principal").alias("user"), F.lower(F.col("group_name")).alias("grantee")
     )
     direct = grants.where(F.col("principal").contains("@")).withColumnRenamed("principal", "user")

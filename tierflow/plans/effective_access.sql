@@ -20,7 +20,7 @@ held AS (
   SELECT DISTINCT principal, object_type, object_name, privilege FROM (
     SELECT principal, object_type, object_name, privilege FROM expanded WHERE contains(principal, '@')
     UNION ALL
-    SELECT m.principal, e.object_type, e.object_name, e.privilege FROM mem m JOIN expanded e ON lower(m.group_name) = e.principal)),
+    SELECT m.principal, e.object_type, e.object_name, e.privilege FROM mem m JOIN expanded e ON lower(m.group_name) = e.principal WHERE contains(m.principal, '@'))),
 parts AS (
   SELECT *, split_part(object_name, '.', 1) AS cat,
     CASE WHEN len(string_split(object_name, '.')) >= 2 THEN split_part(object_name, '.', 1) || '.' || split_part(object_name, '.', 2) END AS sch
