@@ -89,3 +89,11 @@ def test_walk_reaches_every_connected_part():
         links[a, b] = links[b, a] = True
     found = [(a, int(b)) for a, reached in near_dups._walk(9, lambda m, others: links[m, others]) for b in reached]
     assert sorted(map(sorted, found)) == [[0, 4], [1, 8], [2, 6], [3, 5], [4, 8]]
+
+
+def test_a_document_repeated_very_often_is_compared_once(docs, spark):
+    words = [f"w{i}" for i in range(40)]
+    often = spark.range(100_000).selectExpr("1L AS doc_id", f"'{' '.join(words)}' AS text")
+    other = docs([(2, edited(words, {39})), (3, "something else is written here")]).select("doc_id", "text")
+    found = near_dups.near_duplicates(often.union(other)).groupBy("doc_id", "component_id").count()
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 100_000), (2, 1, 1), (3, 3, 1)]

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierflow.llm import wordhash
-from tierflow.operators.graphs import linked_components
+from tierflow.llm.components import linked_parts
 from tierflow.sources.tables import checkpointed
 
 SHINGLE = 4  # words
@@ -196,7 +196,7 @@ def _placed(docs: DataFrame, shingle: int) -> DataFrame:
     banded = classes.select("set_id", F.explode("kept.bands").alias("group"))
     shared = banded.groupBy("group").agg(F.count(F.lit(1)).alias("n_members")).where("n_members > 1")
     bits = classes.select("set_id", F.col("kept.bits").alias("content"))
-    clusters = checkpointed(linked_components(_linked(banded.join(shared, "group").join(bits, "set_id"), _compare_bits)))
+    clusters = checkpointed(linked_parts(_linked(banded.join(shared, "group").join(bits, "set_id"), _compare_bits)))
 
     # Only members of clusters need their full sets.
     sizes = clusters.groupBy("label").agg(F.count(F.lit(1)).alias("n_members"))
@@ -206,12 +206,17 @@ def _placed(docs: DataFrame, shingle: int) -> DataFrame:
     found = texts.join(wanted, (F.coalesce("doc_id", F.lit(0)) == F.col("_doc")) & (F.col("text_hash") == F.col("_hash")))
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
+            # Repeated rows of a document come one after another from the join; one of them is enough.
+            ids = batch.column("set_id").to_pylist()
+            batch = batch.filter(pa.array([one != before for one, before in zip(ids, [last, *ids], strict=False)], pa.bool_()))
+            last = ids[-1] if ids else last
             sets = [s[a:b].tobytes() for _, _, s, first in shingle_sets(batch.column("text"), shingle) for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sets, pa.binary())], names=["group", "n_members", "set_id", "content"])
 
     full = found.select("group", "n_members", "set_id", "text").mapInArrow(contents, "group binary, n_members long, set_id binary, content binary")
-    parts = checkpointed(linked_components(_linked(full, _compare_sets)))
+    parts = checkpointed(linked_parts(_linked(full, _compare_sets)))
     return signed.select("doc_id", "text_hash", "n_shingles", "set_id").join(parts, F.col("set_id") == F.col("node"), "left").withColumn(
         "_part", F.coalesce("label", "set_id"))
 
