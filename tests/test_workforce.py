@@ -55,3 +55,10 @@ def test_a_gap_between_two_stays_is_a_leave_and_a_return(spark):
     got = {(r.month.month, r.department): tuple(r[2:]) for r in workforce.monthly_flows(df).collect()}
     assert got == {(1, "IT"): (1, 1, 0, 0, 0), (2, "IT"): (1, 0, 0, 0, 0), (3, "IT"): (0, 0, 1, 0, 0),
                    (5, None): (1, 1, 0, 0, 0), (6, None): (1, 0, 0, 0, 0), (6, "IT"): (1, 1, 0, 0, 0)}
+
+
+def test_survival_counts_those_still_there_until_their_last_day(spark):
+    # Made-up stays: two leave on day 5, one of four is still there on day 7, and the last one leaves.
+    rows = [("IT", 5, True), ("IT", 5, True), ("IT", 7, False), ("IT", 9, True), (None, 3, False), (None, 0, True)]
+    got = {(r.department, r.tenure_days): tuple(r[2:]) for r in workforce.survival(spark.createDataFrame(rows, "department string, tenure_days int, left boolean")).collect()}
+    assert got == {("IT", 5): (4, 2, 0.5), ("IT", 9): (1, 1, 0.0), (None, 0): (2, 1, 0.5)}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.time import utc_date
 from tierflow.operators.changes import latest_by_key
-from tierflow.plans.hr import SURVEY_SOURCE_COLUMNS, department, survey_lines, training_lines, version_order
+from tierflow.plans.hr import SURVEY_SOURCE_COLUMNS, current_employees, department, survey_lines, training_lines, version_order
 from tierflow.plans.hr_reports import versions_from_lines
 from tierflow.sources.files import read_table
 from tierflow.sources.tables import Warehouse
@@ -110,3 +110,29 @@ def late_arrivals(wh: Warehouse, lines: DataFrame) -> DataFrame:
 def training_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training files with events that arrived late, and how late they were."""
     return late_arrivals(Warehouse.fresh(spark, "late"), training_lines(read_table(spark, tables_dir, "training_feed")))
+
+
+def survival(stays: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of the share still there after each length of stay, per department.
+
+    `stays` has department, tenure_days and left. Those who haven't left count as
+    present up to their tenure and say nothing about later. Stays are first
+    counted per department and length, so the running figures cover at most one row per day.
+    """
+    lengths = stays.groupBy("department", "tenure_days").agg(F.count(F.lit(1)).alias("_stays"), F.count_if("left").alias("exits"))
+    longest_first = Window.partitionBy("department").orderBy(F.col("tenure_days").desc())
+    exits = lengths.withColumn("at_risk", F.sum("_stays").over(longest_first)).where("exits > 0")
+    shortest_first = Window.partitionBy("department").orderBy("tenure_days").rowsBetween(Window.unboundedPreceding, 0)
+    return exits.select("department", "tenure_days", "at_risk", "exits", F.product(1 - F.col("exits") / F.col("at_risk")).over(shortest_first).alias("survival"))
+
+
+def tenure_survival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long employees stay, per department: the share still employed after each length of service.
+
+    The last day is that of the newest file. Employees without a start date, or who start after they left or after the last day, are left out.
+    """
+    feed = read_table(spark, tables_dir, "employee_feed")
+    staff = current_employees(feed).select("start_date", "exit_date", department().alias("department"), feed.agg(utc_date(F.max("arrived_at"))).scalar().alias("_last"))
+    left = F.coalesce(F.col("exit_date") <= F.col("_last"), F.lit(False))
+    tenure = F.date_diff(F.when(left, F.col("exit_date")).otherwise(F.col("_last")), "start_date")
+    return survival(staff.select("department", tenure.alias("tenure_days"), left.alias("left")).where("tenure_days >= 0"))
