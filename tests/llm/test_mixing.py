@@ -1,3 +1,5 @@
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from tierflow.llm import mixing
@@ -47,3 +49,15 @@ def test_rows_of_the_mix(docs):
     words = sum(len((r.text or "").split()) for r in mixed.collect())
     assert abs(words - 1.5 * 180) <= 4
     assert mixing.mixed_rows(df.limit(0)).count() == 0
+
+
+def test_columns_of_the_table_are_kept_and_rows_without_words_are_not_taken_more_often(spark):
+    # Source "b" is so small that all of it is taken twice; half of its rows have no words.
+    rows = [(i, "a", "one two three four", i, i, "x") for i in range(60)]
+    rows += [(100 + i, "b", "word" if i % 2 else None, i, i, "y") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, place int, copies int, below string")
+    mixed = mixing.mixed_rows(docs)
+    assert mixed.columns == docs.columns
+    got = Counter(tuple(r) for r in mixed.collect())
+    assert set(got) <= set(rows) and max(got.values()) == 2
+    assert {got[r] for r in rows if r[1] == "b"} == {2}

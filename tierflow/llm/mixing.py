@@ -55,8 +55,9 @@ def thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
     `rows` has source, size and place.
     """
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    need = F.col("target") - F.col("copies") * F.col("source_size")
     cut = checkpointed(targets.withColumn("copies", whole.cast("int")).select(
-        "*", (F.col("target") - F.col("copies") * F.col("source_size")).alias("_need"), F.lit(0).cast("long").alias("below"), F.lit(False).alias("_done")))
+        "*", need.alias("_need"), F.lit(0).cast("long").alias("below"), (need <= 0).alias("_done")))
     for left in range(LINE_BITS - STEP_BITS, -1, -STEP_BITS):
         open_ = cut.where("NOT _done").select(F.col("source").alias("_source"), F.col("below").alias("_from"), "_need")
         inside = rows.join(open_, F.col("source").eqNullSafe(F.col("_source")) & (F.shiftright("place", left + STEP_BITS) == F.shiftright("_from", left + STEP_BITS)))
@@ -105,5 +106,6 @@ def mixed_rows(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as it is taken."""
     rows = measured(docs)
     cuts = thresholds(rows, source_targets(rows)).drop("source_size", "target")
-    taken = with_copies(docs.withColumn("place", document_place()), cuts)
-    return taken.where("n_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "n_copies"))).select(*docs.columns)
+    # Whole rows travel in one column, so no column of the table can clash with those of the mix.
+    taken = with_copies(docs.select("source", document_place().alias("place"), F.struct("*").alias("row")), cuts)
+    return taken.where("n_copies > 0").select("row", F.explode(F.sequence(F.lit(1), "n_copies"))).select("row.*")
