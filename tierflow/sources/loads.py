@@ -28,6 +28,7 @@ from __future__ import annotations
 import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,8 +158,7 @@ def load_new_files(
     groups = read_csv_by_header(spark, paths, types)
     if merge_schema:
         target = _grown_schema(wh, table, groups, types)
-        for cols, df in groups:
-            _check_fit(df, cols, target)
+        _check_fit(groups, target)
     else:
         names = list(columns) if columns else ["source_file", *types]
         target = StructType([StructField(n, types.get(n, StringType()), True) for n in names])
@@ -203,17 +203,20 @@ def _grown_schema(wh: Warehouse, table: str, groups, types: Mapping[str, DataTyp
     return StructType(fields)
 
 
-def _check_fit(df: DataFrame, cols: Sequence[str], target: StructType) -> None:
-    present = {c.lower() for c in cols}
-    checks = [
-        F.count_if(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()).alias(f.name)
-        for f in target.fields
-        if f.name.lower() in present and not isinstance(f.dataType, StringType)
-    ]
-    if not checks:
+def _check_fit(groups: Sequence[tuple[list[str], DataFrame]], target: StructType) -> None:
+    """Fail if a value of any group does not fit its column's type; all groups are read side by side."""
+    typed = [f for f in target.fields if not isinstance(f.dataType, StringType)]
+    if not typed:
         return
-    row = df.agg(*checks).first().asDict()
-    bad = {k: v for k, v in row.items() if v}
+    counts = []
+    for cols, df in groups:
+        present = {c.lower() for c in cols}
+        counts.append(df.select(*[
+            ((F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()) if f.name.lower() in present else F.lit(False)).alias(f.name)
+            for f in typed
+        ]).agg(*[F.count_if(f.name).alias(f.name) for f in typed]))
+    rows = reduce(DataFrame.unionByName, counts).collect()
+    bad = {f.name: n for f in typed if (n := sum(r[f.name] for r in rows))}
     if bad:
         raise LoadFailed(f"values that do not fit their column type: {bad}")
 
