@@ -129,6 +129,28 @@ def test_customer_job_merges_only_new_batches_and_lines_without_an_id(spark, wor
     assert got == [(0, "no id"), (0, "no id"), (1, "a"), (2, "b")]
 
 
+def test_files_landed_together_are_merged_as_if_one_after_another(spark, workdir):
+    from tierflow.plans.customers import run_customer_job
+    header = ["customer_id", "customer_name"]
+    files = {
+        "f1.csv": [[1, "a"], [1, "a"], [None, "none 1"]],
+        "f2.csv": [[1, "changed"], [2, "b"], [None, "none 2"]],
+        "f3 +%.csv": [[2, "changed"], [3, "c"], [None, "none 3"]],
+        "f4.csv": [],
+    }
+    found = []
+    for runs in ([[n] for n in files], [["f1.csv"], ["f2.csv", "f3 +%.csv", "f4.csv"]], [list(files), []]):
+        landing = os.path.join(workdir, f"in-{len(found)}")
+        wh = Warehouse.fresh(spark, "t")
+        for names in runs:
+            for name in names:
+                write_csv(landing, name, header, files[name])
+            run_customer_job(wh, landing, file_by_file=True)
+        found.append(sorted((r.customer_id or 0, r.customer_name) for r in wh.read("customers_silver").collect()))
+    assert found[0] == [(0, "none 1")] * 4 + [(0, "none 2")] * 3 + [(0, "none 3")] * 2 + [(1, "a"), (1, "a"), (2, "b"), (3, "c")]
+    assert found[1] == found[0] and found[2] == found[0]
+
+
 def test_quoted_values_survive_in_every_vehicle_reader(spark, workdir):
     from tierflow.plans import access
     path = os.path.join(workdir, "cars.csv")

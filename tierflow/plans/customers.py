@@ -93,25 +93,47 @@ def _next_batch(wh: Warehouse, table: str) -> int:
 
 
 _MERGED = "merged_batch"
+_BATCH = "__batch"
 
 
 def _unmerged(bronze: DataFrame, merged: int) -> DataFrame:
     """Lines that a merge can insert: those of later batches, and lines without an id, which are always new."""
-    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch-(\d+)/", 1).cast("long")
-    return bronze.where(batch > merged).unionByName(bronze.where((batch <= merged) & F.col("customer_id").isNull()))
+    lines = bronze.withColumn(_BATCH, F.regexp_extract(F.col("_metadata.file_path"), r"/batch-(\d+)/", 1).cast("long"))
+    return lines.where(F.col(_BATCH) > merged).unionByName(lines.where((F.col(_BATCH) <= merged) & F.col("customer_id").isNull()))
 
 
-def run_customer_job(wh: Warehouse, landing: str) -> LoadReport:
+def _merged_in_turn(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """What merges of one file after another insert from `lines`, found all at once.
+
+    An id comes from the first file that has it. A line without an id is new to the
+    merge of its own file and to every later one, so it comes once for each.
+    """
+    count = files.count()
+    # One row per file: a bounded set, numbered in one task.
+    turns = files.select(F.col("batch_id").alias(_BATCH), F.regexp_extract("path", r"([^/]*)$", 1).alias("source_file"),
+                         F.row_number().over(Window.orderBy("batch_id", "path")).alias("__turn"))
+    placed = lines.join(F.broadcast(turns), [_BATCH, "source_file"], "left")
+    first = placed.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.min("__turn").alias("__turn"))
+    merges = F.lit(count + 1) - F.coalesce("__turn", F.lit(1))
+    unknown = placed.where(F.col("customer_id").isNull() & (merges > 0)).withColumn("__merge", F.explode(F.sequence(F.lit(1), merges)))
+    return placed.join(first, ["customer_id", "__turn"], "left_semi").unionByName(unknown.drop("__merge"))
+
+
+def run_customer_job(wh: Warehouse, landing: str, file_by_file: bool = False) -> LoadReport:
     """The repeatable job: load new files into bronze, then insert the customers that silver lacks.
 
     The last merged batch is kept as a property of the silver table, so that a
-    run reads only what an earlier one has not merged.
+    run reads only what an earlier one has not merged. With `file_by_file`, silver
+    is as if the job had run after the arrival of each single file.
     """
     report = load_customer_files_growing(wh, landing)
     if wh.exists("customers_bronze"):
         merged = int(wh.properties("customers_silver").get(_MERGED, 0)) if wh.exists("customers_silver") else 0
-        last = loaded_files(wh, "customers_bronze").agg(F.max("batch_id")).first()[0]
+        loaded = loaded_files(wh, "customers_bronze")
+        last = loaded.agg(F.max("batch_id")).first()[0]
         bronze = _unmerged(wh.read("customers_bronze"), merged)
+        if file_by_file:
+            bronze = _merged_in_turn(bronze, loaded.where(F.col("batch_id") > merged))
         # Columns no landed file has carried yet are NULL for every line so far.
         unseen = {c: F.lit(None).cast(t) for c, t in CUSTOMER_TYPES.items() if c not in bronze.columns}
         merge_new_customers(wh, bronze.withColumns(unseen))
