@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.plans.hr import EMPLOYEE_HEADERS, EMPLOYEE_SOURCE_COLUMNS
+from tierflow.plans.hr import EMPLOYEE_HEADERS
 from tierflow.plans.hr_jobs import Landing
-from tierflow.plans.hr_reports import TRACKED_COLUMNS, applied_order, version_starts
+from tierflow.plans.hr_reports import START_ORDER, TRACKED_COLUMNS, version_starts
 from tierflow.sources.files import stream_landed_csv
-from tierflow.sources.tables import Warehouse, checkpointed
+from tierflow.sources.tables import Warehouse
 from tierflow.streaming.keyed import KeyedTable
 from tierflow.streaming.runner import run_available
 
@@ -29,15 +29,13 @@ def open_versions(wh: Warehouse) -> KeyedTable:
     return KeyedTable(wh, OPEN, ["employee_id"], [*_SPAN, *TRACKED_COLUMNS], tier="silver", comment="Each employee's open version")
 
 
-def continued(stored: DataFrame, landed: DataFrame) -> DataFrame:
+def continued(stored: DataFrame, starts: DataFrame) -> DataFrame:
     """Versions that a batch of lines opens or closes, with `valid_to`, and `stored` for those that were open before.
 
-    `stored` holds the employees' open versions. A line that arrived before its
+    `stored` holds the employees' open versions, `starts` what `version_starts` finds in the batch. A line that arrived before its
     employee's open version began stops the batch, as closed versions can't change.
     """
-    order = applied_order(EMPLOYEE_SOURCE_COLUMNS)
-    starts = version_starts(landed)
-    numbered = starts.select("employee_id", F.row_number().over(Window.partitionBy("employee_id").orderBy(*order)).alias("place"),
+    numbered = starts.select("employee_id", F.row_number().over(Window.partitionBy("employee_id").orderBy(*START_ORDER)).alias("place"),
                              F.col("processing_time").alias("valid_from"), *TRACKED_COLUMNS)
     before = stored.join(starts.select("employee_id").distinct(), "employee_id", "left_semi").withColumn("place", F.lit(0))
     history = Window.partitionBy("employee_id").orderBy("place")
@@ -67,7 +65,8 @@ def run_employee_history(wh: Warehouse, landing: Landing) -> DataFrame:
         if stored is None:
             stored = wh.spark.createDataFrame([], "employee_id int, version int, valid_from timestamp, " + ", ".join(
                 f"{c} {'date' if c == 'exit_date' else 'string'}" for c in TRACKED_COLUMNS))
-        rows = checkpointed(continued(stored, df))
+        starts = wh.set_aside(version_starts(df), f"{HISTORY}_starts")
+        rows = wh.set_aside(continued(stored, starts), f"{HISTORY}_changes")
         wh.write_batch(CLOSED, rows.where("NOT is_current").select(*_SPAN, "valid_to", *TRACKED_COLUMNS), batch_id, "silver", "Closed employee versions")
         keyed.apply(rows.where("is_current AND NOT stored"), batch_id)
 

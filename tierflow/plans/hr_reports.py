@@ -37,6 +37,7 @@ from tierflow.plans.hr import (
     employee_lines,
     is_active,
     latest_surveys,
+    raw_columns,
     survey_lines,
     training_lines,
 )
@@ -298,7 +299,7 @@ def engagement_by_performance(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def applied_order(source_columns: list[str]) -> list[Column]:
     """Order in which an upsert applies one key's lines: arrival, then the tie rules, ascending."""
-    rest = [F.col(f"__raw_{c}").cast("string").asc_nulls_first() for c in source_columns[1:]]
+    rest = [F.col(c).cast("string").asc_nulls_first() for c in raw_columns(source_columns)]
     return [
         F.col("processing_time").asc_nulls_first(),
         F.col("source_file").asc_nulls_first(),
@@ -362,6 +363,8 @@ TRACKED_COLUMNS = [
     "title", "supervisor", "business_unit", "employee_status", "department_type", "division",
     "pay_zone", "performance_score", "exit_date",
 ]
+# The order of an employee's version starts: by arrival, then by the line's number within it.
+START_ORDER = ["processing_time", "__line"]
 
 
 def employee_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -377,17 +380,18 @@ def version_starts(landed: DataFrame) -> DataFrame:
     many lines is spread over many tasks.
     """
     lines = employee_lines(landed, keep_raw=True).where(F.col("employee_id").isNotNull())
-    order = applied_order(EMPLOYEE_SOURCE_COLUMNS)
-    marked = previous_in_order(lines.withColumn("__t", F.struct(*TRACKED_COLUMNS)), "employee_id", order, ["__t"],
+    # Numbered within their arrival, lines need their long texts no more to be put in order.
+    arrival = Window.partitionBy("employee_id", "processing_time").orderBy(*applied_order(EMPLOYEE_SOURCE_COLUMNS)[1:])
+    numbered = lines.select("employee_id", "processing_time", F.row_number().over(arrival).alias("__line"), *TRACKED_COLUMNS)
+    marked = previous_in_order(numbered.withColumn("__t", F.struct(*TRACKED_COLUMNS)), "employee_id", START_ORDER, ["__t"],
                                F.col("processing_time"), prefix="__p")
-    return marked.where(F.col("__p__t").isNull() | ~F.col("__t").eqNullSafe(F.col("__p__t")))
+    return marked.where(F.col("__p__t").isNull() | ~F.col("__t").eqNullSafe(F.col("__p__t"))).drop("__t", "__p__t")
 
 
 def versions_from_lines(landed: DataFrame) -> DataFrame:
     """Version rows per employee: the lines that open a version, numbered in one scan that also finds where each ends."""
-    starts, order = version_starts(landed), applied_order(EMPLOYEE_SOURCE_COLUMNS)
-    history = Window.partitionBy("employee_id").orderBy(*order)
-    return starts.select(
+    history = Window.partitionBy("employee_id").orderBy(*START_ORDER)
+    return version_starts(landed).select(
         "employee_id", F.row_number().over(history).alias("version"), F.col("processing_time").alias("valid_from"),
         F.lead("processing_time").over(history).alias("valid_to"), F.lead(F.lit(False), 1, True).over(history).alias("is_current"),
         *TRACKED_COLUMNS)
