@@ -41,3 +41,8 @@ def test_fixed_size_dimensions_are_broadcast(spark, sf001):
     df.write.format("noop").mode("overwrite").save()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan
+
+
+def test_version_starts_leave_the_long_texts_behind(spark, sf001):
+    starts = hr_reports.version_starts(spark.read.parquet(f"{sf001}/employee_feed.parquet"))
+    assert starts.columns == ["employee_id", "processing_time", "__line", *hr_reports.TRACKED_COLUMNS]
