@@ -1,10 +1,11 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
 
 from tests.landing import write_csv
 from tierflow.plans.access import query_csv_path, read_csv_positional, register_csv_table
-from tierflow.sources.files import inferred_schema, read_csv_inferred, stream_landed_csv
+from tierflow.sources.files import file_name, inferred_schema, read_csv_inferred, stream_landed_csv
 from tierflow.sources.tables import Warehouse
 from tierflow.streaming.runner import run_available
 
@@ -44,3 +45,9 @@ def test_typed_stream_uses_the_schema_of_the_landed_files(spark, workdir):
                   lambda df, i: seen.extend(df.collect()), os.path.join(workdir, "ck"))
     assert [(r.source_file, r.id, r.amount) for r in seen] == [("a.csv", 1, 2.5), ("b.csv", 2, None)]
     assert seen[0].arrived_at == dt.datetime(2024, 1, 1)
+
+
+def test_only_the_name_of_a_file_is_decoded(spark):
+    paths = {"file:/in/a%20b+%25.csv": "a b+%.csv", "file:/100%/in/a.csv": "a.csv", "a.csv": "a.csv"}
+    named = spark.createDataFrame([(p,) for p in paths], "path string").select("path", file_name(F.col("path")))
+    assert dict(map(tuple, named.collect())) == paths
