@@ -191,3 +191,15 @@ def test_concurrent_refresh_keeps_gold_when_the_start_date_rule_fails(spark, wor
     after = sorted(tuple(r) for r in wh.read("employee_gold").select("employee_id", "training_program_name").collect())
     assert after == before
     assert wh.read("training_silver").count() == 3  # the training ingest itself went through
+
+
+def test_keyed_table_of_one_batch_is_read_without_ranking(spark):
+    table = KeyedTable(Warehouse.fresh(spark, "t"), "k", ["id"], ["id", "v"])
+
+    def ranked():
+        return "row_number" in spark.sql(f"SHOW CREATE TABLE {table.wh.name('k')}").first()[0]
+
+    table.apply(spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string"), 0)
+    assert sorted(map(tuple, table.wh.read("k").collect())) == [(1, "a"), (2, "b")] and not ranked()
+    table.apply(spark.createDataFrame([(1, "c")], "id int, v string"), 1)
+    assert sorted(map(tuple, table.wh.read("k").collect())) == [(1, "c"), (2, "b")] and ranked()
