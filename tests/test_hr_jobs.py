@@ -203,3 +203,15 @@ def test_keyed_table_of_one_batch_is_read_without_ranking(spark):
     assert sorted(map(tuple, table.wh.read("k").collect())) == [(1, "a"), (2, "b")] and not ranked()
     table.apply(spark.createDataFrame([(1, "c")], "id int, v string"), 1)
     assert sorted(map(tuple, table.wh.read("k").collect())) == [(1, "c"), (2, "b")] and ranked()
+
+
+def _no_persist(*_):
+    raise AssertionError("a batch's lines must not be held by the executors")
+
+
+def test_employee_lines_of_a_batch_are_not_held_in_memory(spark, workdir, monkeypatch):
+    write_csv(workdir, "a.csv", EMPLOYEE_HEADERS, [employee("1"), employee("2")], T0)
+    wh = Warehouse.fresh(spark, "t")
+    monkeypatch.setattr(type(spark.range(1)), "persist", _no_persist)
+    run_employee_ingest(wh, Landing(workdir))
+    assert wh.read("employee_current").count() == 2
