@@ -8,9 +8,10 @@ from tests.landing import employee, training, write_csv
 from tierflow.operators.conform import identifier
 from tierflow.operators.quality import ExpectationFailed
 from tierflow.plans import hr
-from tierflow.plans.hr import EMPLOYEE_HEADERS, TRAINING_HEADERS
+from tierflow.plans.hr import EMPLOYEE_HEADERS, TRAINING_HEADERS, TRAINING_SOURCE_COLUMNS
 from tierflow.plans.hr_checks import check_headers
 from tierflow.plans.hr_jobs import Landing, publish_employee_training, run_employee_ingest, run_training_ingest, run_typed_ingest
+from tierflow.plans.typed_feeds import run_typed_feed
 from tierflow.sources.tables import Warehouse
 from tierflow.streaming.keyed import KeyedTable
 
@@ -215,3 +216,10 @@ def test_employee_lines_of_a_batch_are_not_held_in_memory(spark, workdir, monkey
     monkeypatch.setattr(type(spark.range(1)), "persist", _no_persist)
     run_employee_ingest(wh, Landing(workdir))
     assert wh.read("employee_current").count() == 2
+
+
+def test_typed_lines_of_a_batch_are_not_held_in_memory(spark, workdir, monkeypatch):
+    write_csv(workdir, "a.csv", TRAINING_HEADERS, [training("1"), training("2")], T0)
+    monkeypatch.setattr(type(spark.range(1)), "persist", _no_persist)
+    found = run_typed_feed(Warehouse.fresh(spark, "t"), Landing(workdir), "training", TRAINING_HEADERS, TRAINING_SOURCE_COLUMNS)
+    assert {r.column_name: (r.inferred_type, r.loaded, r.unfit) for r in found.collect()}["employee_id"] == ("bigint", 2, 0)
