@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tierflow.operators.quality import check_fail_rules
 from tierflow.plans.hr import EMPLOYEE_HEADERS, VALID_DATE, employee_lines
-from tierflow.sources.files import list_files, read_first_line, read_landed_csv
+from tierflow.sources.files import list_files, read_first_lines, read_landed_csv
 from tierflow.sources.tables import Warehouse
 
 STATUS_SCHEMA = StructType([StructField("source_file", StringType(), False), StructField("status", StringType(), False)])
@@ -46,11 +46,12 @@ def check_headers(wh: Warehouse, landing) -> DataFrame:
     expected = [h.lower() for h in expected_headers(wh)]
     statuses: dict[str, str] = {}
     accepted: dict[str, list[str]] = {}
-    for path in list_files(spark, landing.path):
+    paths = list_files(spark, landing.path)
+    for path, header in zip(paths, read_first_lines(spark, paths)):
         name = path.rsplit("/", 1)[-1]
         if "rejected" in statuses.values():
             statuses.setdefault(name, "skipped")
-        elif [h.lower() for h in header_columns(read_first_line(spark, path))] == expected:
+        elif [h.lower() for h in header_columns(header)] == expected:
             statuses[name] = "loaded"
             accepted.setdefault(name, []).append(path)
         else:

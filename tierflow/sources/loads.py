@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from tierflow.sources.files import CSV_OPTIONS, file_name, read_first_line, text_schema
+from tierflow.sources.files import CSV_OPTIONS, file_name, read_first_lines, text_schema
 from tierflow.sources.tables import Warehouse
 
 
@@ -106,8 +106,8 @@ def new_files(wh: Warehouse, table: str, landing: str, glob: str = "*") -> list[
 
 def _header_groups(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
     groups: dict[tuple[str, ...], list[str]] = {}
-    for p in paths:
-        header = tuple(next(csv.reader([read_first_line(spark, p)])))
+    for p, line in zip(paths, read_first_lines(spark, paths)):
+        header = tuple(next(csv.reader([line])))
         groups.setdefault(header, []).append(p)
     return groups
 
