@@ -112,3 +112,12 @@ def test_vehicle_views_for_a_member_and_an_outsider(spark, sf001):
     assert sorted(masked, key=repr) == sorted([(_mask(r[0]), *r[1:]) for r in base], key=repr)
     outsider = [tuple(r) for r in access.vehicle_mask_view(spark, sf001, reader="nobody@corp.example").collect()]
     assert sorted(outsider, key=repr) == sorted(base, key=repr)
+
+
+def test_members_of_a_large_group_are_dealt_to_many_tasks(spark):
+    members = spark.range(200).selectExpr("concat('u', id, '@x') AS user", "'all' AS grantee")
+    grants = spark.range(5).selectExpr("'all' AS principal", "'TABLE' AS object_type", "concat('c.s.t', id) AS object_name", "'SELECT' AS privilege")
+    found = G.privileges_through_groups(members, grants, rows_per_task=100)
+    assert found.distinct().count() == found.count() == 1000
+    per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) > 3 and max(per_task) < 600

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tierflow.operators.changes import latest_by_key
 from tierflow.operators.sequences import previous_in_order
+from tierflow.sources.tables import checkpointed
 
 GRANT_ACTIONS = ["GRANT", "REVOKE"]
 MEMBER_ACTIONS = ["ADD_MEMBER", "REMOVE_MEMBER"]
@@ -84,6 +85,24 @@ def expand_all_privileges(grants: DataFrame) -> DataFrame:
     return grants.where(F.col("privilege").isNotNull()).withColumn("privilege", F.explode(privileges))
 
 
+ROWS_PER_TASK = 500_000  # privileges that one task lists
+
+
+def privileges_through_groups(members: DataFrame, grants: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Every member (`user`, `grantee`) with each privilege of its group; the members of a large group are dealt to many tasks."""
+    sizes = members.groupBy("grantee").agg(F.count(F.lit(1)).alias("__m")).join(
+        grants.groupBy(F.col("principal").alias("grantee")).agg(F.count(F.lit(1)).alias("__g")), "grantee")
+    # As many parts as keep one part's rows in bounds, but never more than members.
+    parts = F.least("__m", F.ceil(F.col("__m") * F.col("__g") / rows_per_task))
+    dealt = checkpointed(sizes.select("grantee", parts.cast("int").alias("__parts")))
+    tasks = dealt.agg(F.sum("__parts")).first()[0] or 1
+    left = members.join(dealt, "grantee").select("user", "grantee", F.pmod(F.xxhash64("user"), "__parts").cast("int").alias("__part"))
+    right = grants.withColumnRenamed("principal", "grantee").join(dealt, "grantee").withColumn("__part", F.explode(F.sequence(F.lit(0), F.col("__parts") - 1)))
+    # The number of tasks is given, since the rows before the join say nothing about those after it.
+    return left.repartition(tasks, "grantee", "__part").join(right.repartition(tasks, "grantee", "__part"), ["grantee", "__part"]).select(
+        "user", "object_type", "object_name", "privilege")
+
+
 def effective_access(log: DataFrame) -> DataFrame:
     """Privileges each user can use: held directly or through a group, with USAGE on the containers.
 
@@ -91,29 +110,24 @@ def effective_access(log: DataFrame) -> DataFrame:
     USAGE on catalog 'c' and on schema 'c.s'; a schema 'c.s' needs USAGE on
     'c' and on itself; a catalog needs USAGE on itself.
     """
-    grants = expand_all_privileges(current_grants(log)).select("principal", "object_type", "object_name", "privilege")
-    members = current_memberships(log).where(F.col("principal").contains("@")).select(
+    grants = checkpointed(expand_all_privileges(current_grants(log)).select("principal", "object_type", "object_name", "privilege"))
+    members = checkpointed(current_memberships(log).where(F.col("principal").contains("@")).select(
         F.col("principal").alias("user"), F.lower(F.col("group_name")).alias("grantee")
-    )
-    direct = grants.where(F.col("principal").contains("@")).withColumnRenamed("principal", "user")
-    via_group = members.join(grants, members["grantee"] == grants["principal"]).select(
-        "user", "object_type", "object_name", "privilege"
-    )
-    held = direct.unionByName(via_group).distinct()
+    ))
+
+    def held(some: DataFrame) -> DataFrame:
+        direct = some.where(F.col("principal").contains("@")).withColumnRenamed("principal", "user")
+        return direct.unionByName(privileges_through_groups(members, some))
+
+    usage = held(grants.where((F.col("privilege") == "USAGE") & F.col("object_type").isin("CATALOG", "SCHEMA"))).groupBy("user").agg(*[
+        F.collect_set(F.when(F.col("object_type") == kind, F.col("object_name"))).alias(kind) for kind in ("CATALOG", "SCHEMA")])
+    every = held(grants)
+    tasks = every.count() // ROWS_PER_TASK + 1
     parts = F.split(F.col("object_name"), r"\.")
-    held = held.withColumn("__catalog", parts[0]).withColumn(
-        "__schema", F.when(F.size(parts) >= 2, F.concat_ws(".", parts[0], parts[1]))
-    )
-    usage = held.where(F.col("privilege") == "USAGE")
-    on_catalog = usage.where(F.col("object_type") == "CATALOG").select(F.col("user").alias("__u"), F.col("object_name").alias("__c")).distinct()
-    on_schema = usage.where(F.col("object_type") == "SCHEMA").select(F.col("user").alias("__u2"), F.col("object_name").alias("__s")).distinct()
-    ok = held.join(on_catalog, (held["user"] == on_catalog["__u"]) & (held["__catalog"] == on_catalog["__c"]), "left_semi")
-    ok = ok.join(
-        on_schema,
-        (ok["user"] == on_schema["__u2"]) & (ok["__schema"] == on_schema["__s"]),
-        "left_semi",
-    ).unionByName(ok.where(F.col("__schema").isNull()))
-    return ok.select(F.col("user").alias("principal"), "object_type", "object_name", "privilege")
+    # One user's rows stay together from here on.
+    return every.repartition(tasks, "user").distinct().join(usage.repartition(tasks, "user"), "user").where(
+        F.array_contains("CATALOG", parts[0]) & ((F.size(parts) < 2) | F.array_contains("SCHEMA", F.concat_ws(".", parts[0], parts[1])))
+    ).select(F.col("user").alias("principal"), "object_type", "object_name", "privilege")
 
 
 def access_summary(grants: DataFrame) -> DataFrame:
