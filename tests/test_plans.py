@@ -3,7 +3,7 @@
 import pytest
 
 from tierflow.operators.changes import latest_by_key
-from tierflow.plans import access, hr_reports, warehouse_reports
+from tierflow.plans import access, hr_reports, warehouse_reports, workforce
 from pyspark.sql import functions as F
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -46,3 +46,7 @@ def test_fixed_size_dimensions_are_broadcast(spark, sf001):
 def test_version_starts_leave_the_long_texts_behind(spark, sf001):
     starts = hr_reports.version_starts(spark.read.parquet(f"{sf001}/employee_feed.parquet"))
     assert starts.columns == ["employee_id", "processing_time", "__line", *hr_reports.TRACKED_COLUMNS]
+
+
+def test_monthly_snapshot_builds_the_history_once(spark, sf001):
+    assert "FileScan" not in executed(workforce.workforce_monthly_snapshot(spark, sf001))

@@ -10,7 +10,7 @@ from tierflow.operators.changes import latest_by_key
 from tierflow.plans.hr import SURVEY_SOURCE_COLUMNS, current_employees, department, survey_lines, training_lines, version_order
 from tierflow.plans.hr_reports import versions_from_lines
 from tierflow.sources.files import read_table
-from tierflow.sources.tables import Warehouse
+from tierflow.sources.tables import Warehouse, checkpointed
 
 LATE_DAYS = 30  # a training line may arrive this many days after the event
 FLOWS = ["joiners", "leavers", "moved_in", "moved_out"]
@@ -28,6 +28,8 @@ def monthly_flows(versions: DataFrame) -> DataFrame:
     the months in which a stay begins or ends make rows, and a running
     sum per department gives the headcount, so nothing is listed per employee and month.
     """
+    # Stored once, as the last month is needed beside the versions themselves.
+    versions = checkpointed(versions.select("employee_id", "version", "valid_from", "department_type", "exit_date"))
     last = versions.groupBy("employee_id", _month(utc_date(F.col("valid_from"))).alias("month")).agg(
         F.max_by(F.struct(department().alias("department"), "exit_date"), "version").alias("state"))
     order = Window.partitionBy("employee_id").orderBy("month")
