@@ -5,6 +5,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tierflow.operators.changes import enrich, insert_new, latest_by_key, merge_insert_new, update_where
+from tierflow.sources.tables import Warehouse
+from tierflow.streaming.keyed import KeyedTable
 
 
 def test_insert_new_follows_sql_equality(spark):
@@ -71,3 +73,21 @@ def test_enrich_with_a_hot_key(spark):
     training = spark.createDataFrame(rows, "employee_id int, course string")
     got = [(r.employee_id, r.course) for r in enrich(employees, training, "employee_id", ["course"]).collect()]
     assert sorted(got, key=str) == sorted([r for r in rows if r[0]] + [(3, None)], key=str)
+
+
+def test_few_rows_per_key_are_not_sorted_before_the_shuffle(spark):
+    df = spark.range(100).select((F.col("id") % 50).alias("k"), F.col("id").alias("v"))
+    latest = latest_by_key(df, ["k"], [F.col("v").desc()], few_per_key=True)
+    shuffles = latest._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert len(shuffles) == 2 and "Sort" in shuffles[0] and "Sort" not in shuffles[1]
+    assert sorted(r.v for r in latest.collect()) == list(range(50, 100))
+
+
+def test_a_keyed_table_is_read_with_one_shuffle_and_no_sort_before_it(spark):
+    table = KeyedTable(Warehouse.fresh(spark, "t"), "k", ["id"], ["id", "v"])
+    for batch in (0, 1):
+        table.apply(spark.createDataFrame([(1, f"v{batch}"), (batch + 2, "w")], "id int, v string"), batch)
+    for rows in (table.wh.read("k"), table.current()):
+        shuffles = rows._jdf.queryExecution().executedPlan().toString().split("Exchange")
+        assert len(shuffles) == 2 and "Sort" in shuffles[0] and "Sort" not in shuffles[1]
+        assert sorted(map(tuple, rows.collect())) == [(1, "v1"), (2, "w"), (3, "w")]
