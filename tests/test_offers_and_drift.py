@@ -28,3 +28,22 @@ def test_drift_runs_from_equal_shares_to_nothing_in_common(spark):
     got = [(r.month.month, r.lines, r.null_lines, r.new_values, r.drift) for r in monthly_drift(feed).orderBy("month").collect()]
     assert got == [(1, 2, 0, 2, None), (2, 4, 0, 0, 0.0), (4, 2, 1, 1, 1.0), (5, 2, 1, 0, 0.5)]
     assert monthly_drift(feed.limit(0)).count() == 0
+
+
+def test_drift_of_lines_without_an_arrival_and_of_values_that_return(spark):
+    def lines(month, *values):
+        return [("f", month and dt.datetime(2024, month, 5), v, None) for v in values]
+
+    feed = spark.createDataFrame(
+        lines(None, "a", "c") + lines(1, "a", "b", "b", None) + lines(2, "b") + lines(3, "a", "a", "c", None), "source_file string, arrived_at timestamp, code string, empty string")
+    got = {(r.column_name, r.month.month): (r.lines, r.null_lines, r.new_values, r.drift) for r in monthly_drift(feed).collect()}
+    assert got == {
+        ("code", 1): (4, 1, 2, None), ("code", 2): (1, 0, 0, 0.5), ("code", 3): (4, 1, 1, 1.0),
+        ("empty", 1): (4, 4, 0, None), ("empty", 2): (1, 1, 0, 0.0), ("empty", 3): (4, 4, 0, 0.0)}
+
+
+def test_drift_reads_a_feed_twice_and_joins_months_without_a_shuffle(spark, workdir):
+    spark.createDataFrame([("f", dt.datetime(2024, 1, 5), "a")], "source_file string, arrived_at timestamp, code string").write.parquet(f"{workdir}/feed")
+    plan = monthly_drift(spark.read.parquet(f"{workdir}/feed"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2  # the values, and the lines of each month
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

feed_drift_by_month: compare a value's months in one pass

Symptom: The drift report shuffled far more than it read, and read every feed five times.
Evidence: On ten times the sf0.1 feeds it shuffled 467 MB and read 9,582,110 rows. Counts per value and month were made up to three times per feed, and sent again to be joined with the months and to subtract the month before.
Fix: Lines are counted once per value and month. A window over each value's months finds the month before, the month after and the first one. The months, a bounded table, are broadcast.
Effect: at 1 GB of input CPU 1167 -> 612 s, shuffle 3.90 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.37 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 5798 -> 2486 s, shuffle 20.61 -> 8.08 GB, spill 2.30 -> 0.00 GB, read 4.56 -> 2.23 GB, longest task 39 -> 39 s, peak JVM execution memory of a task 1309 -> 839 MB; with hot keys, at 1 GB of input CPU 985 -> 637 s, shuffle 3.77 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.37 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 570 -> 268 MB.

@@ -1,9 +1,8 @@
 """Watch the HR feeds for silent changes at the source.
 
 A source system can change codes, units or defaults without a word. The share of
-each value among a month's lines then moves. The shares of two months are compared
-by adding one and subtracting the other per value, so no value's history meets in
-one task and every step is an aggregate.
+each value among a month's lines then moves. The lines are counted per value and month
+first, so that a value's history, which meets in one task, has a row per month at most.
 """
 
 from __future__ import annotations
@@ -34,21 +33,26 @@ def monthly_drift(feed: DataFrame) -> DataFrame:
     The drift is half the sum of all values' differences in share to the latest earlier
     month with lines: 0 for equal shares, 1 for no value in common, NULL in the first month.
     """
-    # One row per month of arrival: a bounded set, ordered in one task.
+    feed = feed.where("arrived_at IS NOT NULL")
+    # One row per month of arrival: a bounded set, ordered in one task and sent to every task.
     by_month = Window.orderBy("month")
     months = feed.groupBy(F.trunc(utc_date(F.col("arrived_at")), "month").alias("month")).agg(F.count(F.lit(1)).alias("lines")).select(
-        "month", "lines", F.lead("month").over(by_month).alias("next_month"), F.lag("month").over(by_month).isNull().alias("is_first"))
-    counts = value_counts(feed).join(months, "month")
+        "month", "lines", *[F.lag(c).over(by_month).alias(f"last_{c}") for c in ("month", "lines")], F.lead("month").over(by_month).alias("next_month"))
+    # A value has one row per month, however many lines hold it.
+    history = Window.partitionBy("column_name", "value").orderBy("month")
+    counts = value_counts(feed).select(
+        "*", F.lag("month").over(history).alias("seen"), F.lag("n").over(history).alias("last_n"), F.lead("month").over(history).alias("seen_next"))
     share = F.col("n") / F.col("lines")
-    key = ["column_name", "month"]
-    here = counts.select(*key, "value", share.alias("share"), "n")
-    left_behind = counts.where("next_month IS NOT NULL").select("column_name", F.col("next_month").alias("month"), "value", (-share).alias("share"), F.lit(0).alias("n"))
-    moved = here.unionByName(left_behind).groupBy(*key, "value").agg(F.sum("share").alias("change"), F.sum("n").alias("n")).groupBy(*key).agg(
-        (F.sum(F.abs("change")) / 2).alias("drift"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_lines"))
-    new = counts.where("value IS NOT NULL").groupBy("column_name", "value").agg(F.min("month").alias("month")).groupBy(*key).agg(
-        F.count(F.lit(1)).alias("new_values"))
-    return moved.join(new, key, "left").join(months, "month").select(
-        *key, "lines", "null_lines", F.coalesce("new_values", F.lit(0)).alias("new_values"), F.when(~F.col("is_first"), F.col("drift")).alias("drift"))
+    last_share = F.when(F.col("seen") == F.col("last_month"), F.col("last_n") / F.col("last_lines")).otherwise(0)
+    moves = counts.join(F.broadcast(months), "month").groupBy("column_name", "month").agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_lines"),
+        F.count_if(F.col("value").isNotNull() & F.col("seen").isNull()).alias("new_values"),
+        F.sum(F.abs(share - last_share)).alias("moved"),
+        F.sum(F.when(F.col("seen_next") == F.col("next_month"), 0).otherwise(share)).alias("left"))
+    # What a month's values held and the next month lacks has moved as well. Before the first month there is nothing.
+    drift = (F.col("moved") + F.lag("left").over(Window.partitionBy("column_name").orderBy("month"))) / 2
+    return moves.select("column_name", "month", "lines", "null_lines", "new_values", drift.alias("drift"))
 
 
 def feed_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
