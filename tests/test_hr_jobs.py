@@ -223,3 +223,23 @@ def test_typed_lines_of_a_batch_are_not_held_in_memory(spark, workdir, monkeypat
     monkeypatch.setattr(type(spark.range(1)), "persist", _no_persist)
     found = run_typed_feed(Warehouse.fresh(spark, "t"), Landing(workdir), "training", TRAINING_HEADERS, TRAINING_SOURCE_COLUMNS)
     assert {r.column_name: (r.inferred_type, r.loaded, r.unfit) for r in found.collect()}["employee_id"] == ("bigint", 2, 0)
+
+
+def test_typed_feed_stores_each_line_once_and_shows_what_does_not_fit(spark, workdir, monkeypatch):
+    write_csv(workdir, "a.csv", TRAINING_HEADERS, [training("1"), training(" "), training(" 2 ")], T0)
+    write_csv(workdir, "b.csv", TRAINING_HEADERS, [training("x7"), training("x7"), training(None)], T0 + dt.timedelta(days=1))
+    wh = Warehouse.fresh(spark, "t")
+    run_typed_feed(wh, Landing(workdir), "training", TRAINING_HEADERS, TRAINING_SOURCE_COLUMNS)
+    write_csv(workdir, "c.csv", TRAINING_HEADERS, [training("3", duration="two")], T0 + dt.timedelta(days=2))
+    written, write = [], Warehouse.write_batch
+    monkeypatch.setattr(Warehouse, "write_batch", lambda self, table, *rest: written.append(table) or write(self, table, *rest))
+    monkeypatch.setattr(Warehouse, "set_aside", lambda *_: pytest.fail("the types are known, so lines need no copy"))
+    found = run_typed_feed(wh, Landing(workdir), "training", TRAINING_HEADERS, TRAINING_SOURCE_COLUMNS)
+    assert len(written) == 1
+    got = {r.column_name: (r.inferred_type, r.loaded, r.unfit) for r in found.collect()}
+    assert got["employee_id"] == ("bigint", 3, 2) and got["training_duration_days"] == ("bigint", 6, 1) and got["location"] == ("string", 0, 0)
+    typed = wh.read("training_typed")
+    assert typed.columns == ["source_file", "processing_time", *TRAINING_SOURCE_COLUMNS]
+    assert sorted((r.source_file, r.employee_id or 0) for r in typed.collect()) == [("a.csv", 0), ("a.csv", 1), ("a.csv", 2), *[("b.csv", 0)] * 3, ("c.csv", 3)]
+    assert sorted((r.source_file, r.column_name, r.value) for r in wh.read("training_unfit").collect()) == [
+        *[("b.csv", "employee_id", "x7")] * 2, ("c.csv", "training_duration_days", "two")]

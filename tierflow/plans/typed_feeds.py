@@ -3,6 +3,9 @@
 A column is a bigint, a double, a date (yyyy-MM-dd) or a string: the first of these that fits all
 values of the first file. A later value that does not fit is NULL in the typed table and kept as
 text, with its file and column, in a table of its own. NULL and blank text are no values.
+
+A line is stored once, with its typed values and, under `_unfit`, the text of those that don't fit.
+Both tables are views of these lines, so they always agree.
 """
 
 from __future__ import annotations
@@ -35,6 +38,11 @@ def _typed(column: str, kind: str) -> Column:
     return F.when(text.rlike(_FORMS[kind]), text.try_cast(kind))
 
 
+def _unfit(column: str, kind: str) -> Column:
+    """The column's value as text if it does not fit the type; any value fits a string."""
+    return F.lit(None).cast("string") if kind == "string" else F.when(_typed(column, kind).isNull(), _value(column))
+
+
 def _inferred(lines: DataFrame, columns: list[str]) -> list[tuple[str, str]]:
     """Each column's type by the values of the file that arrived first."""
     file = F.struct("arrived_at", "source_file")
@@ -43,28 +51,36 @@ def _inferred(lines: DataFrame, columns: list[str]) -> list[tuple[str, str]]:
     return [(c, next((k for k in _FORMS if fits[c][k] == fits[c]["string"] > 0), "string")) for c in columns]
 
 
+def _publish(wh: Warehouse, feed: str, columns: list[str]) -> None:
+    stored, names = wh.name(f"{feed}_lines"), ", ".join(f"`{c}`" for c in columns)
+    wh.publish_view(f"{feed}_typed", f"SELECT source_file, processing_time, {names} FROM {stored}",
+                    "bronze", "Landed lines with the column types of the first file")
+    values = ", ".join(f"'{c}', _unfit.`{c}`" for c in columns)
+    wh.publish_view(f"{feed}_unfit", f"""
+        SELECT * FROM (SELECT source_file, processing_time, stack({len(columns)}, {values}) AS (column_name, value) FROM {stored})
+        WHERE value IS NOT NULL""", "bronze", "Values that do not fit their column's type, as text")
+
+
 def run_typed_feed(wh: Warehouse, landing: Landing, feed: str, headers: list[str], columns: list[str]) -> DataFrame:
     """Load a feed's new files into `<feed>_typed` and `<feed>_unfit`; return what each column holds.
 
     Columns: table_name, column_name, inferred_type, loaded, unfit.
     """
-    spark, typed, unfit, types = wh.spark, f"{feed}_typed", f"{feed}_unfit", f"{feed}_types"
+    spark, stored, types = wh.spark, f"{feed}_lines", f"{feed}_types"
     stream = stream_landed_csv(spark, landing.path, headers, landing.arrivals, landing.max_files_per_trigger)
     origin = ["source_file", F.col("arrived_at").alias("processing_time")]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        lines = wh.set_aside(df, f"{feed}_lines")
         if not wh.exists(types):
-            wh.replace(types, spark.createDataFrame(_inferred(lines, columns), "column_name string, inferred_type string"))
+            df = wh.set_aside(df, stored)
+            wh.replace(types, spark.createDataFrame(_inferred(df, columns), "column_name string, inferred_type string"))
         kinds = dict(map(tuple, wh.read(types).collect()))
-        wh.write_batch(typed, lines.select(*origin, *[_typed(c, kinds[c]).alias(c) for c in columns]), batch_id,
-                       "bronze", "Landed lines with the column types of the first file")
-        aside = F.array(*[F.struct(F.lit(c).alias("column_name"), F.when(_typed(c, kinds[c]).isNull(), _value(c)).alias("value")) for c in columns])
-        wh.write_batch(unfit, lines.select(*origin, F.inline(F.filter(aside, lambda v: v["value"].isNotNull()))), batch_id,
-                       "bronze", "Values that do not fit their column's type, as text")
-
-    run_available(stream, batch, f"{wh.path('_checkpoints')}/{typed}_ingest")
-    loaded = wh.read(typed).agg(*[F.count(c).alias(c) for c in columns]).unpivot([], columns, "column_name", "loaded")
-    left = wh.read(unfit).groupBy("column_name").agg(F.count("value").alias("unfit"))
-    return wh.read(types).join(loaded, "column_name").join(left, "column_name", "left").select(
-        F.lit(feed).alias("table_name"), "column_name", "inferred_type", "loaded", F.coalesce("unfit", F.lit(0)).cast("long").alias("unfit"))
+        wh.write_batch(stored, df.select(
+            *origin, *[_typed(c, kinds[c]).alias(c) for c in columns], F.struct(*[_unfit(c, kinds[c]).alias(c) for c in columns]).alias("_unfit"),
+        ), batch_id, "bronze", "Landed lines as typed values, and as text where a value does not fit")
+
+    run_available(stream, batch, f"{wh.path('_checkpoints')}/{feed}_typed_ingest")
+    _publish(wh, feed, columns)
+    held = wh.read(stored).agg(*[F.struct(F.count(c).alias("loaded"), F.count(f"_unfit.{c}").alias("unfit")).alias(c) for c in columns])
+    return wh.read(types).join(held.unpivot([], columns, "column_name", "held"), "column_name").select(
+        F.lit(feed).alias("table_name"), "column_name", "inferred_type", "held.loaded", "held.unfit")
