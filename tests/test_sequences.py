@@ -27,3 +27,14 @@ def test_previous_in_order_matches_a_walk(spark):
         piece = F.floor(F.col("seq") / rows_in_piece)
         got = {r.seq: r.previous_v for r in previous_in_order(df, "k", [F.col("seq").asc()], ["v"], piece).collect()}
         assert got == expected
+        changed = ~F.col("v").eqNullSafe(F.col("previous_v"))
+        kept = previous_in_order(df, "k", [F.col("seq").asc()], ["v"], piece, keep=changed)
+        assert {r.seq: r.previous_v for r in kept.collect()} == {seq: last for (_, seq, v, _), last in zip(rows, map(expected.get, range(len(rows)))) if v != last}
+
+
+def test_rows_to_keep_are_found_in_one_scan(spark):
+    df = spark.createDataFrame(rows_with_a_hot_key(), "k int, seq int, v string, f boolean")
+    changed = ~F.col("v").eqNullSafe(F.col("previous_v"))
+    kept = previous_in_order(df, "k", [F.col("seq").asc()], ["v"], F.floor(F.col("seq") / 7), keep=changed)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Union" not in plan and plan.count("Exchange hashpartitioning") == 2

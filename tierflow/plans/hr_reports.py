@@ -382,10 +382,10 @@ def version_starts(landed: DataFrame) -> DataFrame:
     lines = employee_lines(landed, keep_raw=True).where(F.col("employee_id").isNotNull())
     # Numbered within their arrival, lines need their long texts no more to be put in order.
     arrival = Window.partitionBy("employee_id", "processing_time").orderBy(*applied_order(EMPLOYEE_SOURCE_COLUMNS)[1:])
-    numbered = lines.select("employee_id", "processing_time", F.row_number().over(arrival).alias("__line"), *TRACKED_COLUMNS)
-    marked = previous_in_order(numbered.withColumn("__t", F.struct(*TRACKED_COLUMNS)), "employee_id", START_ORDER, ["__t"],
-                               F.col("processing_time"), prefix="__p")
-    return marked.where(F.col("__p__t").isNull() | ~F.col("__t").eqNullSafe(F.col("__p__t"))).drop("__t", "__p__t")
+    numbered = lines.select("employee_id", "processing_time", F.row_number().over(arrival).alias("__line"), F.struct(*TRACKED_COLUMNS).alias("__t"))
+    changed = F.col("__p__t").isNull() | ~F.col("__t").eqNullSafe(F.col("__p__t"))
+    starts = previous_in_order(numbered, "employee_id", START_ORDER, ["__t"], F.col("processing_time"), prefix="__p", keep=changed)
+    return starts.select("employee_id", "processing_time", "__line", "__t.*")
 
 
 def versions_from_lines(landed: DataFrame) -> DataFrame:
